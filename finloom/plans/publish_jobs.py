@@ -11,7 +11,7 @@ from finloom.operators import analytics as A
 from finloom.operators import warehouse as W
 from finloom.operators.profile import write_document
 from finloom.plans.common import run_folder
-from finloom.plans.warehouse_jobs import landing_schema
+from finloom.plans.warehouse_jobs import curated_schema
 from finloom.sources.files import write_multi, write_partitioned
 from finloom.sources.quotes import flatten_quotes
 from finloom.sources.tables import load
@@ -92,7 +92,7 @@ SELECT a.*, l.* FROM (
 def quote_flatten_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Flatten the quote documents into minute bars and append them to the intraday bar table."""
     bars = flatten_quotes(load(spark, base_dir, "quote_payloads"))
-    schema = landing_schema(base_dir)
+    schema = curated_schema(base_dir)
     W.ensure_schema(spark, schema)
     (bars.write.mode("append")
      .option("path", run_folder(spark, "publish", base_dir, "intraday_bars"))

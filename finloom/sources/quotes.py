@@ -31,7 +31,9 @@ QUOTE_SCHEMA = T.StructType([
     ])),
 ])
 
-EPOCH_NTZ = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+
+def _epoch_ntz():
+    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
 
 
 def flatten_quotes(payloads: DataFrame, payload_col: str = "payload",
@@ -52,7 +54,7 @@ def flatten_quotes(payloads: DataFrame, payload_col: str = "payload",
     return (exploded.where(F.col("close").isNotNull() & F.col("epoch").isNotNull())
             .select(
                 F.col("symbol"),
-                F.timestamp_add("SECOND", F.col("epoch"), EPOCH_NTZ).alias("ts"),
+                F.timestamp_add("SECOND", F.col("epoch"), _epoch_ntz()).alias("ts"),
                 "open", "high", "low", "close",
                 F.coalesce(F.col("volume").cast("bigint"), F.lit(0).cast("bigint")).alias("volume"),
                 *[F.col(c) for c in carry if c != "symbol"]))
