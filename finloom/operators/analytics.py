@@ -129,18 +129,18 @@ def high_value_entries(ledger: DataFrame, threshold: float = 100_000) -> DataFra
 def running_balance(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
     """Opening balance plus cumulative credits minus debits in entry_id order, exact in cents.
 
-    The cumulative sum runs on the ledger alone and is split across tasks for busy accounts
-    (see ``running_sum_within``); the opening balance is joined afterwards, which also drops
-    entries whose account is unknown.
+    The cumulative sum is split across tasks for busy accounts (see ``running_sum_within``); the
+    opening balance is joined to the small per-slice offsets, which also drops entries whose
+    account is unknown, so the ledger itself is never shuffled by account.
     """
     flows = ledger.select("entry_id", "account_id", "debit_amount", "credit_amount",
                           (money(F.col("credit_amount")) - money(F.col("debit_amount")))
                           .alias("__flow"))
-    summed = running_sum_within(flows, ["account_id"], ["entry_id"], "__flow", "__cum")
     opening = accounts.select("account_id", money(F.col("current_balance")).alias("__open"))
-    joined = summed.join(opening, on="account_id", how="inner")
-    balance = F.round(F.col("__open") + F.col("__cum"), 2).cast("double")
-    return joined.select("entry_id", "account_id", "debit_amount", "credit_amount",
+    summed = running_sum_within(flows, ["account_id"], ["entry_id"], "__flow", "__cum",
+                                initial=opening, initial_col="__open")
+    balance = F.round(F.col("__cum"), 2).cast("double")
+    return summed.select("entry_id", "account_id", "debit_amount", "credit_amount",
                          balance.alias("running_balance"))
 
 

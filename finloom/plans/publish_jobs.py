@@ -33,9 +33,18 @@ def read_back(spark: SparkSession, fmt: str, path: str, schema: T.StructType) ->
     return copy.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
-def same_multiset(a: DataFrame, b: DataFrame) -> bool:
-    """Equal as multisets of rows (nulls and repeats included): both differences are empty."""
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+def multiset_fingerprint(df: DataFrame) -> tuple:
+    """Row count plus two independent sums of 64-bit row hashes, in one pass with no shuffle.
+
+    Equal multisets of rows (nulls and repeats included) give equal fingerprints; different ones
+    collide with negligible probability. ``exceptAll`` would give the same answer with two full
+    shuffles per comparison.
+    """
+    cols = [F.col(c) for c in df.columns]
+    first = F.xxhash64(*cols).cast("decimal(38,0)")
+    second = F.xxhash64(F.lit("finloom"), *cols).cast("decimal(38,0)")
+    row = df.agg(F.count(F.lit(1)), F.sum(first), F.sum(second)).first()
+    return tuple(row)
 
 
 def format_publish(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -44,12 +53,14 @@ def format_publish(spark: SparkSession, base_dir: str) -> DataFrame:
     ledger = load(spark, base_dir, "ledger")
     targets = [(fmt, run_folder(spark, "publish", base_dir, f"ledger_{fmt}")) for fmt in PUBLISH_FORMATS]
     write_multi(ledger, targets)
+    expected = multiset_fingerprint(ledger)
     rows = []
     for fmt, path in targets:
         copy = read_back(spark, fmt, path, ledger.schema)
         raw_columns = len(spark.read.option("header", True).csv(path).columns) if fmt == "csv" \
             else len(spark.read.format(fmt).load(path).columns)
-        rows.append((fmt, copy.count(), raw_columns, same_multiset(copy, ledger)))
+        found = multiset_fingerprint(copy)
+        rows.append((fmt, found[0], raw_columns, found == expected))
     return spark.createDataFrame(rows, ROUND_TRIP_SCHEMA)
 
 

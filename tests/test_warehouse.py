@@ -77,6 +77,17 @@ def test_format_publish_round_trips(spark, sf001):
     assert all(r.rows_read == n and r.columns_read == 13 and r.same_values for r in rows.values())
 
 
+def test_fingerprint_agrees_with_except_all(spark, odd_dir):
+    ledger = spark.read.parquet(f"{odd_dir}/ledger.parquet")
+    changed = ledger.withColumn("balance", F.when(F.col("entry_id") == F.lit("LED0000000005"),
+                                                  F.lit(-1.0)).otherwise(F.col("balance")))
+    dropped_copy = ledger.exceptAll(ledger.limit(1)).unionByName(ledger.limit(1)).unionByName(ledger.limit(1))
+    fp = P.multiset_fingerprint
+    assert fp(ledger.repartition(3)) == fp(ledger)
+    assert fp(changed) != fp(ledger)
+    assert fp(dropped_copy) != fp(ledger)
+
+
 def test_partition_filter_prunes(spark, sf001):
     P.partitioned_publish(spark, sf001)
     from finloom.plans.common import run_folder
