@@ -1,8 +1,8 @@
 """Profile a raw table: shape, voted types, missing cells, duplicates, personal data, statistics.
 
-The whole profile costs two passes over the data however many columns there are: one aggregate
-computes every per-column figure at once (map-side partial aggregation, a single-row result), and
-one grouped count finds repeated whole rows. Only the per-column summary reaches the driver.
+The whole profile is one aggregate however many columns there are: every per-column figure and
+the count of distinct whole rows (repeated rows combine map-side) come from a single job with a
+single-row result. Only the per-column summary reaches the driver.
 """
 
 from __future__ import annotations
@@ -59,11 +59,15 @@ class Profile:
         return spark.createDataFrame(rows, PROFILE_SCHEMA)
 
 
+def distinct_rows(columns) -> F.Column:
+    """Count of distinct rows over ``columns`` (nulls compare equal: a struct is never null)."""
+    return F.count_distinct(F.struct(*[col(c) for c in columns]))
+
+
 def duplicate_row_count(df: DataFrame) -> int:
     """Rows minus distinct whole rows; nulls compare equal. Copies combine map-side."""
-    counted = df.groupBy(*[col(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("__n"))
-    value = counted.agg(F.sum(F.col("__n") - F.lit(1))).first()[0]
-    return int(value or 0)
+    row = df.agg(F.count(F.lit(1)), distinct_rows(df.columns)).first()
+    return int(row[0] - row[1])
 
 
 def _type_of(dtype: T.DataType) -> str | None:
@@ -94,7 +98,7 @@ def profile(df: DataFrame, pii_words: tuple[str, ...] = PII_NAME_WORDS,
     * with ``outlier_sigma``, the columns holding values beyond that many population deviations.
     """
     types = fields(df)
-    aggs = [F.count(F.lit(1)).alias("__rows")]
+    aggs = [F.count(F.lit(1)).alias("__rows"), distinct_rows(df.columns).alias("__distinct")]
     for i, (name, dtype) in enumerate(types.items()):
         c = col(name)
         num = number_of(c, dtype)
@@ -110,7 +114,7 @@ def profile(df: DataFrame, pii_words: tuple[str, ...] = PII_NAME_WORDS,
             aggs.append(F.max((F.length(text) > 20) & text.rlike(r"\p{L}")).alias(f"long{i}"))
     stats = df.agg(*aggs).first().asDict()
     rows = int(stats["__rows"])
-    dups = duplicate_row_count(df)
+    dups = rows - int(stats["__distinct"])
 
     columns = []
     for i, (name, dtype) in enumerate(types.items()):

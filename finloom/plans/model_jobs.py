@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import StringIndexerModel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,11 +34,12 @@ def _orders(spark: SparkSession, base_dir: str) -> DataFrame:
     return load(spark, base_dir, "trade_orders")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+def _saved_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """A saved Parquet table, or None when nothing was saved there yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
 
 
 # ------------------------------------------------------------------ exploration
@@ -170,7 +172,7 @@ def build_model_data(spark: SparkSession, base_dir: str) -> ModelData:
 
 
 def load_model_data(spark: SparkSession, base_dir: str) -> ModelData:
-    if not _exists(spark, _store(spark, base_dir, "features")):
+    if _saved_table(spark, _store(spark, base_dir, "table")) is None:
         return build_model_data(spark, base_dir)
     kept = read_document(spark, _store(spark, base_dir, "features"))["features"]
     codes = StringIndexerModel.load(_store(spark, base_dir, "code_tables"))
@@ -190,9 +192,9 @@ def train_models(spark: SparkSession, base_dir: str) -> tuple[ModelData, DataFra
 
 
 def trained(spark: SparkSession, base_dir: str) -> tuple[ModelData, DataFrame]:
-    if _exists(spark, _store(spark, base_dir, "leaderboard", "_SUCCESS")):
-        return load_model_data(spark, base_dir), spark.read.parquet(
-            _store(spark, base_dir, "leaderboard"))
+    board = _saved_table(spark, _store(spark, base_dir, "leaderboard"))
+    if board is not None:
+        return load_model_data(spark, base_dir), board
     return train_models(spark, base_dir)
 
 
@@ -314,7 +316,7 @@ def noise_robustness(spark: SparkSession, base_dir: str) -> DataFrame:
 def compare_models(spark: SparkSession, base_dir: str) -> DataFrame:
     """Test RMSE of the linear baseline against the tuned model (tuned first if needed)."""
     data, _ = trained(spark, base_dir)
-    if not _exists(spark, _store(spark, base_dir, "tuned")):
+    if _saved_table(spark, _store(spark, base_dir, "tuning")) is None:
         tune_model(spark, base_dir)
     test = data.part("test")
     linear = PipelineModel.load(_store(spark, base_dir, "models", "linear"))
