@@ -151,6 +151,10 @@ class ModelData:
         return self.table.where(F.col("split") == F.lit(name))
 
 
+def _bins(data: ModelData) -> int:
+    return M.tree_bins([len(labels) for labels in data.codes.labelsArray])
+
+
 def _store(spark: SparkSession, base_dir: str, *parts: str) -> str:
     return run_folder(spark, STORE, base_dir, *parts)
 
@@ -181,8 +185,7 @@ def load_model_data(spark: SparkSession, base_dir: str) -> ModelData:
 
 def train_models(spark: SparkSession, base_dir: str) -> tuple[ModelData, DataFrame]:
     data = build_model_data(spark, base_dir)
-    train = data.part("train")
-    fitted = {name: M.fit(train, data.features, name, feat.TARGET) for name in M.MODEL_NAMES}
+    fitted = M.fit_all(data.part("train"), data.features, feat.TARGET, bins=_bins(data))
     for name, model in fitted.items():
         model.write().overwrite().save(_store(spark, base_dir, "models", name))
     board = spark.createDataFrame(M.leaderboard(fitted, data.part("validation"), feat.TARGET),
@@ -293,7 +296,8 @@ def tune_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Grid-search the best model's family with 3 fixed folds of train; refit and save the best."""
     data, name, _ = best_model(spark, base_dir)
     train = data.part("train").withColumn("__fold", feat.fold_assignment())
-    best, scores = M.cross_validate(train, data.features, M.family(name), feat.TARGET, "__fold")
+    best, scores = M.cross_validate(train, data.features, M.family(name), feat.TARGET, "__fold",
+                                    bins=_bins(data))
     best.write().overwrite().save(_store(spark, base_dir, "tuned"))
     low = min(s for _, s in scores)
     chosen = next(label for label, s in scores if s == low)
