@@ -217,10 +217,10 @@ def profile_document(p: Profile, source_path: str, fmt: str, schema: T.StructTyp
     }
 
 
-def write_document(spark: SparkSession, doc: dict, path: str) -> None:
+def write_document(spark: SparkSession, doc: dict, path: str, mode: str = "errorifexists") -> None:
     """Write a small JSON document (a report) as one text file under ``path``."""
     text = json.dumps(doc, indent=2, default=str)
-    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(path)
+    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode(mode).text(path)
 
 
 def read_document(spark: SparkSession, path: str) -> dict:

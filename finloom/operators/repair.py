@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from finloom.functions.columns import (
-    INTEGRAL_TYPES, col, fields, first_match, is_numeric_type, name_has_any, name_has_token,
-    number_of, parse_number,
+    col, fields, first_match, is_numeric_type, name_has_any, number_of, parse_number,
 )
 from finloom.operators.clean import clamp, dedup_by_key, key_columns
 
@@ -168,10 +167,3 @@ def repair_price_band(df: DataFrame, log: list, band: float = 0.05) -> DataFrame
     return df.withColumn("execution_price",
                          F.when(p > hi, hi).when(p < lo, lo).otherwise(p))
 
-
-def integral_columns(df: DataFrame) -> list[str]:
-    return [f.name for f in df.schema.fields if isinstance(f.dataType, INTEGRAL_TYPES)]
-
-
-def token_named(columns: Sequence[str], tokens: Sequence[str]) -> list[str]:
-    return [c for c in columns if name_has_token(c, tokens)]

@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from finloom.functions.columns import col
 from finloom.operators import explore, features as feat, models as M
 from finloom.operators.clean import dedup_exact
-from finloom.operators.profile import read_document, write_document
+from finloom.operators.profile import read_document
 from finloom.operators.quality import TRADE_NUMERIC
-from finloom.plans.common import run_folder
+from finloom.plans.common import run_folder, save_document
 from finloom.sources.files import write_csv
 from finloom.sources.tables import load
 
@@ -171,7 +171,7 @@ def build_model_data(spark: SparkSession, base_dir: str) -> ModelData:
     complete = table.dropna(subset=[feat.TARGET, *kept])
     path = _store(spark, base_dir, "table")
     complete.select(*KEYS, "split", feat.TARGET, *kept).write.mode("overwrite").parquet(path)
-    write_document(spark, {"features": kept}, _store(spark, base_dir, "features"))
+    save_document(spark, {"features": kept}, _store(spark, base_dir, "features"))
     return ModelData(spark.read.parquet(path), kept, codes)
 
 
@@ -251,7 +251,7 @@ def price_model_score(spark: SparkSession, base_dir: str) -> DataFrame:
     out = rows.withColumns({"mean_abs_error": F.lit(means[0]).cast("double"),
                             "mean_error_pct": F.lit(means[1]).cast("double")})
     path = _store(spark, base_dir, "predictions")
-    write_csv(out, path)
+    write_csv(out, path, mode="overwrite")
     return out
 
 
@@ -344,7 +344,7 @@ def model_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
             "metrics": {k: m[k] for k in ("rmse", "mae", "r2")},
             "rows": {s: data.part(s).count() for s in ("train", "validation", "test")},
             "saved_at": datetime.datetime.now(datetime.timezone.utc).isoformat()}
-    write_document(spark, card, f"{folder}/card")
+    save_document(spark, card, f"{folder}/card")
 
     reloaded = PipelineModel.load(f"{folder}/model")
     StringIndexerModel.load(f"{folder}/code_tables")

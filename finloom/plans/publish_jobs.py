@@ -9,8 +9,7 @@ from pyspark.sql import types as T
 
 from finloom.operators import analytics as A
 from finloom.operators import warehouse as W
-from finloom.operators.profile import write_document
-from finloom.plans.common import run_folder
+from finloom.plans.common import run_folder, save_document
 from finloom.plans.warehouse_jobs import curated_schema
 from finloom.sources.files import write_multi, write_partitioned
 from finloom.sources.quotes import flatten_quotes
@@ -52,7 +51,7 @@ def format_publish(spark: SparkSession, base_dir: str) -> DataFrame:
     copy reads back with the same rows, columns and values."""
     ledger = load(spark, base_dir, "ledger")
     targets = [(fmt, run_folder(spark, "publish", base_dir, f"ledger_{fmt}")) for fmt in PUBLISH_FORMATS]
-    write_multi(ledger, targets)
+    write_multi(ledger, targets, mode="overwrite")
     expected = multiset_fingerprint(ledger)
     rows = []
     for fmt, path in targets:
@@ -68,7 +67,7 @@ def partitioned_publish(spark: SparkSession, base_dir: str) -> DataFrame:
     """Publish orders as Parquet with one folder per symbol; return rows per folder read back."""
     orders = load(spark, base_dir, "trade_orders")
     path = run_folder(spark, "publish", base_dir, "orders_by_symbol")
-    write_partitioned(orders, path, ["symbol"])
+    write_partitioned(orders, path, ["symbol"], mode="overwrite")
     back = spark.read.schema(orders.schema).parquet(path)
     return back.groupBy("symbol").agg(F.count(F.lit(1)).alias("row_count"))
 
@@ -80,7 +79,7 @@ def ledger_stats_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Account and ledger statistics as one row, also written as a JSON document."""
     accounts = A.account_stats(load(spark, base_dir, "accounts")).first().asDict()
     ledger = A.ledger_totals(load(spark, base_dir, "ledger")).first().asDict()
-    write_document(spark, {"accounts": accounts, "ledger": ledger},
+    save_document(spark, {"accounts": accounts, "ledger": ledger},
                    run_folder(spark, "publish", base_dir, "ledger_stats"))
     row = {**accounts, **ledger}
     schema = ("total_accounts bigint, active_accounts bigint, total_balance double, "

@@ -21,10 +21,10 @@ from finloom.operators.clean import (
 from finloom.operators.derive import add_row_id, bin_by_mean, scale_minmax, scale_zscore
 from finloom.operators.profile import (
     PII_NAME_WORDS_EXTENDED, Profile, duplicate_row_count, profile, profile_document,
-    recommend_adaptive, write_document,
+    recommend_adaptive,
 )
 from finloom.operators.quality import TRADE_NUMERIC, QualityReport, trade_checks
-from finloom.plans.common import hand_off_json, hand_off_parquet, run_folder
+from finloom.plans.common import hand_off_json, hand_off_parquet, run_folder, save_document
 from finloom.sources.files import read_auto
 from finloom.sources.tables import table_path
 
@@ -73,7 +73,7 @@ def run_profile(spark: SparkSession, base_dir: str) -> Profile:
     p = profile(raw, pii_words=PII_NAME_WORDS_EXTENDED, content_pii=True, outlier_sigma=3.0)
     doc = profile_document(p, table_path(base_dir, "trade_orders"), "parquet", raw.schema,
                            recommend_adaptive(p))
-    write_document(spark, doc, run_folder(spark, JOB, base_dir, "profile"))
+    save_document(spark, doc, run_folder(spark, JOB, base_dir, "profile"))
     return p
 
 
@@ -165,7 +165,7 @@ def trade_etl(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _check(spark: SparkSession, df: DataFrame, base_dir: str, name: str) -> QualityReport:
     report = trade_checks(df)
-    write_document(spark, report.document(), run_folder(spark, JOB, base_dir, name))
+    save_document(spark, report.document(), run_folder(spark, JOB, base_dir, name))
     return report
 
 
@@ -201,7 +201,7 @@ def _repair_and_publish(spark: SparkSession, current: DataFrame, before: Quality
         "recordsRemoved": before.total_records - after.total_records,
         "fixesApplied": len(log), "fixes": log, "status": "COMPLETED",
     }
-    write_document(spark, doc, run_folder(spark, JOB, base_dir, "repair_report"))
+    save_document(spark, doc, run_folder(spark, JOB, base_dir, "repair_report"))
     rows = [(k, int(before.violations[k]), int(after.violations.get(k, 0)),
              after.violations.get(k, 0) == 0, before.score, after.score) for k in before.violations]
     return published, spark.createDataFrame(rows, REPAIR_SCHEMA)

@@ -1,7 +1,8 @@
 """Readers and writers for the file formats the jobs exchange.
 
 Everything goes through Spark's own data sources, so any Hadoop filesystem URI works and the
-executors, not the driver, read and write the data.
+executors, not the driver, read and write the data. Writers refuse an existing destination unless
+the caller passes ``mode="overwrite"`` (or ``"append"``).
 """
 
 from __future__ import annotations
@@ -97,32 +98,32 @@ def union_batches(frames: Sequence[DataFrame]) -> DataFrame:
     return out
 
 
-def write_json(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_json(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """JSON lines with null fields written out, so every record carries every column."""
     df.write.mode(mode).option("ignoreNullFields", False).json(path)
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
+def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists",
                   single_file: bool = False) -> None:
     """Snappy Parquet. ``single_file`` funnels all rows through one task; use only for small outputs."""
     (df.coalesce(1) if single_file else df).write.mode(mode).parquet(path)
 
 
 def write_csv(df: DataFrame, path: str, columns: Sequence[str] | None = None,
-              mode: str = "overwrite") -> None:
+              mode: str = "errorifexists") -> None:
     """Header CSV in a fixed column order."""
     out = df.select(*columns) if columns else df
     out.write.mode(mode).option("header", True).option("escape", '"').csv(path)
 
 
-def write_orc(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_orc(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.mode(mode).orc(path)
 
 
 _WRITERS = {"parquet": write_parquet, "orc": write_orc, "json": write_json, "csv": write_csv}
 
 
-def write_multi(df: DataFrame, targets: Sequence[tuple[str, str]], mode: str = "overwrite") -> None:
+def write_multi(df: DataFrame, targets: Sequence[tuple[str, str]], mode: str = "errorifexists") -> None:
     """Write one read of ``df`` to several (format, path) targets.
 
     The input is persisted (memory, spilling to disk) for the duration, so it is scanned once.
@@ -137,7 +138,7 @@ def write_multi(df: DataFrame, targets: Sequence[tuple[str, str]], mode: str = "
         cached.unpersist()
 
 
-def write_partitioned(df: DataFrame, path: str, keys: Sequence[str], mode: str = "overwrite",
+def write_partitioned(df: DataFrame, path: str, keys: Sequence[str], mode: str = "errorifexists",
                       fmt: str = "parquet", slices: int | None = None) -> None:
     """Write one folder per distinct value of ``keys``.
 
