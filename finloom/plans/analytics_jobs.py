@@ -206,7 +206,7 @@ def statement_account_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.statement_account_summary(load(spark, base_dir, "statement_lines"))
 
 
-# The latest-dated balance is open when several lines share that date, so the reference SQL
+# The latest-dated balance is open when several lines share that date, so the SQL
 # states only the sums; tests check last_balance against the set of admissible values.
 STATEMENT_ACCOUNT_SUMS_SQL = """
 SELECT account_no,

@@ -1,4 +1,4 @@
-"""Analysis jobs against their reference SQL on the sample tables and on the odd-row copy."""
+"""Analysis jobs against their equivalent SQL on the sample tables and on the odd-row copy."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Exploration statistics against reference SQL and brute force."""
+"""Exploration statistics against equivalent SQL and brute force."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Daily-bar job: stages against reference SQL, edge cases of the derived columns and checks."""
+"""Daily-bar job: stages against equivalent SQL, edge cases of the derived columns and checks."""
 
 from __future__ import annotations
 

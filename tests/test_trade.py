@@ -1,4 +1,4 @@
-"""Trade-order job: stages against reference SQL, masking laws, ETL and repair behaviour."""
+"""Trade-order job: stages against equivalent SQL, masking laws, ETL and repair behaviour."""
 
 from __future__ import annotations
 
