@@ -65,13 +65,15 @@ def number_of(c: Column, dtype: T.DataType) -> Column:
     return F.lit(None).cast("double")
 
 
-def classify_text(c: Column) -> Column:
-    """Class of a text cell: null (null or empty), integer, double (other numbers) or string."""
-    t = F.trim(c)
+def classify_text(c: Column, parsed: Column | None = None) -> Column:
+    """Class of a text cell: null (null or empty), integer, double (other numbers) or string.
+
+    Pass ``parsed`` (the cell's ``parse_number``) when it is already computed."""
+    parsed = parse_number(c) if parsed is None else parsed
     return (F.when(c.isNull() | (c == F.lit("")), F.lit("null"))
-            .when(t.rlike(INTEGER_PATTERN), F.lit("integer"))
-            .when(parse_number(c).isNotNull(), F.lit("double"))
-            .otherwise(F.lit("string")))
+            .when(parsed.isNull(), F.lit("string"))
+            .when(F.trim(c).rlike(INTEGER_PATTERN), F.lit("integer"))
+            .otherwise(F.lit("double")))
 
 
 def parse_ymd_date(c: Column) -> Column:

@@ -1,8 +1,8 @@
 """Profile a raw table: shape, voted types, missing cells, duplicates, personal data, statistics.
 
-The whole profile is one aggregate however many columns there are: every per-column figure and
-the count of distinct whole rows (repeated rows combine map-side) come from a single job with a
-single-row result. Only the per-column summary reaches the driver.
+The whole profile costs two passes however many columns there are: one aggregate computes every
+per-column figure at once (a single-row result), and one grouped count finds repeated whole rows
+(copies combine map-side). Only the per-column summary reaches the driver.
 """
 
 from __future__ import annotations
@@ -59,15 +59,15 @@ class Profile:
         return spark.createDataFrame(rows, PROFILE_SCHEMA)
 
 
-def distinct_rows(columns) -> F.Column:
-    """Count of distinct rows over ``columns`` (nulls compare equal: a struct is never null)."""
-    return F.count_distinct(F.struct(*[col(c) for c in columns]))
+def duplicate_row_count(df: DataFrame, columns=None) -> int:
+    """Rows minus distinct rows over ``columns`` (default all); nulls compare equal.
 
-
-def duplicate_row_count(df: DataFrame) -> int:
-    """Rows minus distinct whole rows; nulls compare equal. Copies combine map-side."""
-    row = df.agg(F.count(F.lit(1)), distinct_rows(df.columns)).first()
-    return int(row[0] - row[1])
+    A grouped count of its own: copies combine map-side, and the wide per-column aggregates never
+    ride along with every distinct row through the shuffle.
+    """
+    counted = df.groupBy(*[col(c) for c in (columns or df.columns)]).agg(
+        F.count(F.lit(1)).alias("__n"))
+    return int(counted.agg(F.sum(F.col("__n") - F.lit(1))).first()[0] or 0)
 
 
 def _type_of(dtype: T.DataType) -> str | None:
@@ -98,23 +98,32 @@ def profile(df: DataFrame, pii_words: tuple[str, ...] = PII_NAME_WORDS,
     * with ``outlier_sigma``, the columns holding values beyond that many population deviations.
     """
     types = fields(df)
-    aggs = [F.count(F.lit(1)).alias("__rows"), distinct_rows(df.columns).alias("__distinct")]
+    # Parse and classify every cell once, in one projection; the aggregate reads the results.
+    prepared = []
     for i, (name, dtype) in enumerate(types.items()):
         c = col(name)
         num = number_of(c, dtype)
-        aggs += [F.count_if(is_missing(c, dtype, nan_is_missing)).alias(f"m{i}"),
-                 F.min(num).alias(f"lo{i}"), F.max(num).alias(f"hi{i}"),
-                 F.avg(num).alias(f"mu{i}"), F.stddev_pop(num).alias(f"sd{i}"),
-                 F.count(num).alias(f"n{i}")]
+        prepared += [num.alias(f"__x{i}"), is_missing(c, dtype, nan_is_missing).alias(f"__m{i}")]
         if isinstance(dtype, T.StringType):
-            cls = classify_text(c)
-            aggs += [F.count_if(cls == F.lit(k)).alias(f"{k}{i}") for k in TYPE_TIE_ORDER]
+            prepared.append(classify_text(c, num).alias(f"__k{i}"))
         if content_pii:
             text = c.cast("string")
-            aggs.append(F.max((F.length(text) > 20) & text.rlike(r"\p{L}")).alias(f"long{i}"))
-    stats = df.agg(*aggs).first().asDict()
+            prepared.append(((F.length(text) > 20) & text.rlike(r"\p{L}")).alias(f"__l{i}"))
+    cells = df.select(*prepared)
+    aggs = [F.count(F.lit(1)).alias("__rows")]
+    for i, (name, dtype) in enumerate(types.items()):
+        x = F.col(f"__x{i}")
+        aggs += [F.count_if(F.col(f"__m{i}")).alias(f"m{i}"), F.min(x).alias(f"lo{i}"),
+                 F.max(x).alias(f"hi{i}"), F.avg(x).alias(f"mu{i}"),
+                 F.stddev_pop(x).alias(f"sd{i}"), F.count(x).alias(f"n{i}")]
+        if isinstance(dtype, T.StringType):
+            aggs += [F.count_if(F.col(f"__k{i}") == F.lit(k)).alias(f"{k}{i}")
+                     for k in TYPE_TIE_ORDER]
+        if content_pii:
+            aggs.append(F.max(F.col(f"__l{i}")).alias(f"long{i}"))
+    stats = cells.agg(*aggs).first().asDict()
     rows = int(stats["__rows"])
-    dups = rows - int(stats["__distinct"])
+    dups = duplicate_row_count(df)
 
     columns = []
     for i, (name, dtype) in enumerate(types.items()):
