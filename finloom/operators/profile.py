@@ -235,3 +235,50 @@ def write_document(spark: SparkSession, doc: dict, path: str, mode: str = "error
 def read_document(spark: SparkSession, path: str) -> dict:
     text = spark.read.text(path, wholetext=True).first()[0]
     return json.loads(text)
+
+
+JSON_TYPES_SCHEMA = T.StructType([
+    T.StructField("column_name", T.StringType()), T.StructField("inferred_type", T.StringType()),
+    T.StructField("values", T.LongType()),
+])
+# Vote classes of JSON values in tie-break order.
+JSON_TYPE_TIE_ORDER = ("string", "array", "boolean", "double", "integer", "null")
+
+
+def _json_class(value):
+    """null, boolean, integer, double, string or array for one JSON value (objects count as
+    string, as any object-valued cell is kept as text)."""
+    kind = F.schema_of_variant(value)
+    return (F.when(value.isNull() | (kind == F.lit("VOID")), F.lit("null"))
+            .when(kind == F.lit("BOOLEAN"), F.lit("boolean"))
+            .when(kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.lit("integer"))
+            .when(kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT"), F.lit("double"))
+            .when(kind.startswith("ARRAY"), F.lit("array"))
+            .otherwise(F.lit("string")))
+
+
+def json_types(records: DataFrame, text_col: str = "value", arrays: bool = False) -> DataFrame:
+    """Vote the type of every key of raw JSON records: each value is classed null, boolean,
+    integer, double, string or array, the most frequent class wins and ties go in
+    ``JSON_TYPE_TIE_ORDER``. ``records`` holds one JSON object per row, or with ``arrays`` one
+    JSON array of objects per row (a whole file). Unparseable text is skipped. A key missing from
+    a record counts as a null value of that record."""
+    parsed = records.select(F.try_parse_json(F.col(text_col)).alias("doc")).where("doc IS NOT NULL")
+    if arrays:
+        items = F.try_variant_get(F.col("doc"), "$", "array<variant>")
+        parsed = parsed.select(F.explode(items).alias("doc"))
+    objects = parsed.select(F.try_variant_get(F.col("doc"), "$", "map<string,variant>").alias("obj"))
+    objects = objects.where(F.col("obj").isNotNull())
+    cells = objects.select(F.explode("obj").alias("column_name", "value")).select(
+        "column_name", _json_class(F.col("value")).alias("cls"))
+    records_n = objects.count()
+    votes = cells.groupBy("column_name", "cls").agg(F.count(F.lit(1)).alias("n"))
+    present = votes.groupBy("column_name").agg(F.sum("n").alias("present"))
+    absent = present.select("column_name", F.lit("null").alias("cls"),
+                            (F.lit(records_n) - F.col("present")).alias("n")).where("n > 0")
+    all_votes = votes.unionByName(absent).groupBy("column_name", "cls").agg(F.sum("n").alias("n"))
+    tie = F.array_position(F.array(*[F.lit(k) for k in JSON_TYPE_TIE_ORDER]), F.col("cls"))
+    best = all_votes.groupBy("column_name").agg(
+        F.min_by(F.col("cls"), F.struct(-F.col("n"), tie)).alias("inferred_type"),
+        F.sum("n").alias("values"))
+    return best.select("column_name", "inferred_type", F.col("values").cast("long"))

@@ -90,3 +90,21 @@ def test_model_table_layout(spark, sf0001):
     assert dict(table.dtypes)["timestamp_hour"] == "int" and dict(table.dtypes)["volume"] == "bigint"
     meta = model_jobs.feature_metadata(spark, sf0001).collect()
     assert {r.version for r in meta} == {"1.0"} and len(meta) <= 17
+
+
+def test_json_type_votes(spark, tmp_path):
+    from finloom.operators.profile import json_types
+    # Made-up records for the test, with mixed value types and a broken line.
+    lines = ['{"a": 1, "b": "x", "c": [1, 2], "d": true}',
+             '{"a": "2", "b": null, "c": [3], "d": false}',
+             '{"a": 3.5, "b": "y", "e": {"k": 1}}',
+             '{"a": 4, "b": "z"',
+             '{"a": 5, "b": 1.5}']
+    df = spark.createDataFrame([(x,) for x in lines], "value string")
+    got = {r.column_name: (r.inferred_type, r["values"]) for r in json_types(df).collect()}
+    assert got["a"] == ("integer", 4)
+    assert got["b"] == ("string", 4)
+    assert got["c"][0] == "array" and got["d"][0] == "boolean"
+    assert got["e"][0] == "null"
+    arrays = spark.createDataFrame([("[" + ",".join(lines[:3]) + "]",)], "value string")
+    assert {r.column_name: r.inferred_type for r in json_types(arrays, arrays=True).collect()}["c"] == "array"
