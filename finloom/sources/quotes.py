@@ -37,11 +37,14 @@ def _epoch_ntz():
 
 
 def flatten_quotes(payloads: DataFrame, payload_col: str = "payload",
-                   carry: tuple[str, ...] = ("symbol", "fetched_at")) -> DataFrame:
+                   carry: tuple[str, ...] = ("symbol", "fetched_at"),
+                   daily: bool = False) -> DataFrame:
     """One row per array position with a non-null close.
 
-    ``ts`` is the epoch second as zone-less UTC time; ``volume`` is 0 where the array holds null.
-    Documents whose result is null (error documents) give no rows. Nothing is deduplicated.
+    Intraday (default): ``ts`` is the epoch second as zone-less UTC time and ``volume`` is 0 where
+    the array holds null. Daily (``daily=True``): ``date`` is the epoch second's UTC date and
+    volume is kept as it is. Documents whose result is null (error documents) give no rows.
+    Nothing is deduplicated.
     """
     doc = F.from_json(F.col(payload_col), QUOTE_SCHEMA)
     first = F.element_at(doc["chart"]["result"], 1)
@@ -51,10 +54,11 @@ def flatten_quotes(payloads: DataFrame, payload_col: str = "payload",
         quote["high"].alias("high"), quote["low"].alias("low"),
         quote["close"].alias("close"), quote["volume"].alias("volume"))
     exploded = payloads.select(*[F.col(c) for c in carry], F.inline_outer(zipped))
+    ts = F.timestamp_add("SECOND", F.col("epoch"), _epoch_ntz())
+    volume = F.col("volume").cast("bigint")
+    when = F.to_date(ts).alias("date") if daily else ts.alias("ts")
+    if not daily:
+        volume = F.coalesce(volume, F.lit(0).cast("bigint"))
     return (exploded.where(F.col("close").isNotNull() & F.col("epoch").isNotNull())
-            .select(
-                F.col("symbol"),
-                F.timestamp_add("SECOND", F.col("epoch"), _epoch_ntz()).alias("ts"),
-                "open", "high", "low", "close",
-                F.coalesce(F.col("volume").cast("bigint"), F.lit(0).cast("bigint")).alias("volume"),
-                *[F.col(c) for c in carry if c != "symbol"]))
+            .select(F.col("symbol"), when, "open", "high", "low", "close", volume.alias("volume"),
+                    *[F.col(c) for c in carry if c != "symbol"]))

@@ -38,6 +38,9 @@ def test_market_checks_by_hand(spark):
     # symbol A holds exactly 80% (not over), but every volume class is LOW
     assert v["distribution"] == 1
     assert report.score == round(100 * sum(x == 0 for x in v.values()) / 7, 1)
+    zeros = sum(1 for r in etl.collect() for c in r.asDict().values()
+                if c == 0 and not isinstance(c, (bool, str)))
+    assert market_checks(etl, zero_is_missing=True).violations["completeness"] == 4 + zeros
 
 
 def test_trade_checks_by_hand(spark):

@@ -89,3 +89,14 @@ def test_flatten_quotes_nulls_and_errors(spark):
     rows = flatten_quotes(payloads).orderBy("ts").collect()
     assert [(r.symbol, str(r.ts), r.close, r.volume) for r in rows] == [
         ("X", "1970-01-01 00:01:00", 1.2, 10), ("X", "1970-01-01 00:03:00", 3.1, 0)]
+
+
+def test_flatten_quotes_daily_layout(spark):
+    # Made-up daily document for the test.
+    doc = {"chart": {"result": [{"timestamp": [86400, 172800],
+                                 "indicators": {"quote": [{"open": [1.0, 2.0], "high": [1.0, 2.0],
+                                                           "low": [1.0, 2.0], "close": [1.0, 2.0],
+                                                           "volume": [None, 7]}]}}]}}
+    payloads = spark.createDataFrame([("X", json.dumps(doc))], "symbol string, payload string")
+    rows = flatten_quotes(payloads, carry=("symbol",), daily=True).orderBy("date").collect()
+    assert [(str(r.date), r.volume) for r in rows] == [("1970-01-02", None), ("1970-01-03", 7)]
