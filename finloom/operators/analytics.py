@@ -144,6 +144,26 @@ def running_balance(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
                          balance.alias("running_balance"))
 
 
+def ledger_balance_drift(ledger: DataFrame, accounts: DataFrame, tolerance: float = 0.005) -> DataFrame:
+    """Per account: how many entries report a balance that differs from the recomputed running
+    balance by more than ``tolerance``, the first such entry (entry_id order), and the largest
+    absolute difference. Entries without a reported balance are not compared."""
+    flows = ledger.select("entry_id", "account_id", "balance",
+                          (money(F.col("credit_amount")) - money(F.col("debit_amount")))
+                          .alias("__flow"))
+    opening = accounts.select("account_id", money(F.col("current_balance")).alias("__open"))
+    summed = running_sum_within(flows, ["account_id"], ["entry_id"], "__flow", "__cum",
+                                initial=opening, initial_col="__open")
+    drift = F.abs(F.col("balance") - F.col("__cum").cast("double"))
+    off = drift > F.lit(tolerance)
+    return summed.groupBy("account_id").agg(
+        F.count(F.lit(1)).alias("entries"),
+        F.count("balance").alias("reported"),
+        F.count_if(off).alias("mismatches"),
+        F.min(F.when(off, F.col("entry_id"))).alias("first_mismatch_entry"),
+        F.max(drift).alias("max_abs_drift"))
+
+
 # ---------------------------------------------------------------- bank statements
 def total_deposits(lines: DataFrame) -> DataFrame:
     return lines.agg(F.coalesce(money_sum(F.col("deposit_amt")), F.lit(0.0))
@@ -186,6 +206,31 @@ def pct_change(bars: DataFrame) -> DataFrame:
     return lagged.select("symbol", "date", "close", change.alias("pct_change"))
 
 
+def symbol_quality(bars: DataFrame) -> DataFrame:
+    """Per symbol (exact text) of the raw bars: rows, repeated whole rows, rows sharing a date,
+    undated rows, unparseable closes, high below low and close outside [low, high]."""
+    date = parse_ymd_date(F.col("date"))
+    close, high, low = (parse_number(F.col(c)) for c in ("close", "high", "low"))
+    per_symbol = bars.groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(date.isNull()).alias("undated"),
+        F.count_if(close.isNull()).alias("bad_close"),
+        F.count_if(high < low).alias("high_below_low"),
+        F.count_if((close < low) | (close > high)).alias("close_outside_range"))
+    copies = (bars.groupBy(*bars.columns).agg(F.count(F.lit(1)).alias("__n"))
+              .groupBy(F.col("symbol").alias("__s1"))
+              .agg(F.sum(F.col("__n") - F.lit(1)).alias("repeated_rows")))
+    dated = (bars.select("symbol", date.alias("__d")).where("__d IS NOT NULL")
+             .groupBy("symbol", "__d").agg(F.count(F.lit(1)).alias("__n"))
+             .groupBy(F.col("symbol").alias("__s2"))
+             .agg(F.sum(F.col("__n") - F.lit(1)).alias("repeated_dates")))
+    joined = (per_symbol.join(copies, F.col("symbol").eqNullSafe(F.col("__s1")), "left")
+              .join(dated, F.col("symbol").eqNullSafe(F.col("__s2")), "left"))
+    return joined.select("symbol", "rows", F.coalesce("repeated_rows", F.lit(0)).alias("repeated_rows"),
+                         F.coalesce("repeated_dates", F.lit(0)).alias("repeated_dates"),
+                         "undated", "bad_close", "high_below_low", "close_outside_range")
+
+
 # ---------------------------------------------------------------- trade orders
 def slippage(trades: DataFrame) -> DataFrame:
     """Execution minus order price per row, with the mean over all rows on every row.

@@ -185,6 +185,61 @@ FROM ledger l JOIN accounts a ON l.account_id = a.account_id
 """
 
 
+def ledger_balance_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accounts whose reported ledger balances depart from the recomputed running balance."""
+    return A.ledger_balance_drift(load(spark, base_dir, "ledger"), load(spark, base_dir, "accounts"))
+
+
+LEDGER_BALANCE_DRIFT_SQL = """
+WITH r AS (
+  SELECT l.entry_id, l.account_id, l.balance,
+         (a.current_balance::DECIMAL(38,2)
+          + sum(l.credit_amount::DECIMAL(38,2) - l.debit_amount::DECIMAL(38,2)) OVER (
+              PARTITION BY l.account_id ORDER BY l.entry_id
+              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))::DOUBLE AS cum
+  FROM ledger l JOIN accounts a ON l.account_id = a.account_id)
+SELECT account_id, count(*) AS entries, count(balance) AS reported,
+       count(*) FILTER (WHERE abs(balance - cum) > 0.005) AS mismatches,
+       min(entry_id) FILTER (WHERE abs(balance - cum) > 0.005) AS first_mismatch_entry,
+       max(abs(balance - cum)) AS max_abs_drift
+FROM r GROUP BY account_id
+"""
+
+
+def market_symbol_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-symbol quality counts of the raw daily bars, to see which feeds need attention."""
+    return A.symbol_quality(load(spark, base_dir, "bars"))
+
+
+_NUM = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+
+
+def _num(c: str) -> str:
+    return f"CASE WHEN regexp_full_match(trim({c}), '{_NUM}') THEN trim({c})::DOUBLE END"
+
+
+MARKET_SYMBOL_QUALITY_SQL = f"""
+WITH b AS (SELECT *, try_strptime(date, '%Y-%m-%d')::DATE AS d, {_num('close')} AS c,
+                  {_num('high')} AS h, {_num('low')} AS l FROM bars),
+s AS (SELECT symbol, count(*) AS rows, count(*) FILTER (WHERE d IS NULL) AS undated,
+             count(*) FILTER (WHERE c IS NULL) AS bad_close,
+             count(*) FILTER (WHERE h < l) AS high_below_low,
+             count(*) FILTER (WHERE c < l OR c > h) AS close_outside_range
+      FROM b GROUP BY symbol),
+r AS (SELECT symbol, sum(n - 1) AS repeated_rows
+      FROM (SELECT symbol, count(*) AS n FROM bars
+            GROUP BY symbol, date, open, high, low, close, volume) GROUP BY symbol),
+k AS (SELECT symbol, sum(n - 1) AS repeated_dates
+      FROM (SELECT symbol, d, count(*) AS n FROM b WHERE d IS NOT NULL GROUP BY symbol, d)
+      GROUP BY symbol)
+SELECT s.symbol, rows, coalesce(repeated_rows, 0)::BIGINT AS repeated_rows,
+       coalesce(repeated_dates, 0)::BIGINT AS repeated_dates, undated, bad_close, high_below_low,
+       close_outside_range
+FROM s LEFT JOIN r ON s.symbol IS NOT DISTINCT FROM r.symbol
+       LEFT JOIN k ON s.symbol IS NOT DISTINCT FROM k.symbol
+"""
+
+
 def total_deposits(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.total_deposits(load(spark, base_dir, "statement_lines"))
 

@@ -33,6 +33,8 @@ CASES = [
     (J.fill_rate, J.FILL_RATE_SQL),
     (J.volume_by_symbol, J.VOLUME_BY_SYMBOL_SQL),
     (J.status_summary, J.STATUS_SUMMARY_SQL),
+    (J.ledger_balance_drift, J.LEDGER_BALANCE_DRIFT_SQL),
+    (J.market_symbol_quality, J.MARKET_SYMBOL_QUALITY_SQL),
 ]
 
 
