@@ -10,8 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from finloom.functions.columns import money, money_sum, parse_number, parse_ymd_date
+from finloom.functions.columns import (
+    money, money_sum, parse_number, parse_time_text, parse_ymd_date,
+)
 from finloom.operators.sequence import lag_within, running_sum_within
+from finloom.streaming.messages import decode
 
 
 # ---------------------------------------------------------------- customers
@@ -231,6 +234,22 @@ def symbol_quality(bars: DataFrame) -> DataFrame:
                          "undated", "bad_close", "high_below_low", "close_outside_range")
 
 
+def message_latency(messages: DataFrame, late_after_seconds: int = 600) -> DataFrame:
+    """Per symbol and hour of the order time: decoded messages, how many arrived later than
+    ``late_after_seconds`` after their order time, and the mean and largest delay in seconds.
+    Malformed messages and messages without a readable time are left out; redeliveries count."""
+    decoded = decode(messages).where("is_valid")
+    order_ts = parse_time_text(F.col("order.timestamp"))
+    delay = (F.unix_micros(F.col("event_ts").cast("timestamp"))
+             - F.unix_micros(order_ts.cast("timestamp"))) / F.lit(1_000_000.0)
+    rows = decoded.select(F.col("order.symbol").alias("symbol"), F.hour(order_ts).alias("hour"),
+                          delay.alias("delay")).where(F.col("delay").isNotNull())
+    return rows.groupBy("symbol", "hour").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if(F.col("delay") > F.lit(late_after_seconds)).alias("late_messages"),
+        F.avg("delay").alias("mean_delay_sec"), F.max("delay").alias("max_delay_sec"))
+
+
 # ---------------------------------------------------------------- trade orders
 def slippage(trades: DataFrame) -> DataFrame:
     """Execution minus order price per row, with the mean over all rows on every row.

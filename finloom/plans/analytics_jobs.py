@@ -240,6 +240,26 @@ FROM s LEFT JOIN r ON s.symbol IS NOT DISTINCT FROM r.symbol
 """
 
 
+def order_message_latency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How late order messages arrive after their order time, per symbol and hour."""
+    return A.message_latency(load(spark, base_dir, "order_messages"))
+
+
+ORDER_MESSAGE_LATENCY_SQL = """
+WITH m AS (
+  SELECT json_extract_string(value, '$.symbol') AS symbol,
+         try_strptime(json_extract_string(value, '$.timestamp'), '%Y-%m-%d %H:%M:%S') AS ts,
+         event_ts
+  FROM order_messages WHERE json_valid(value) AND json_type(value::JSON) = 'OBJECT'),
+d AS (SELECT symbol, hour(ts) AS hour,
+             (epoch_us(event_ts) - epoch_us(ts)) / 1000000.0 AS delay FROM m WHERE ts IS NOT NULL)
+SELECT symbol, hour::INT AS hour, count(*) AS messages,
+       count(*) FILTER (WHERE delay > 600) AS late_messages,
+       avg(delay) AS mean_delay_sec, max(delay) AS max_delay_sec
+FROM d GROUP BY symbol, hour
+"""
+
+
 def total_deposits(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.total_deposits(load(spark, base_dir, "statement_lines"))
 

@@ -35,6 +35,7 @@ CASES = [
     (J.status_summary, J.STATUS_SUMMARY_SQL),
     (J.ledger_balance_drift, J.LEDGER_BALANCE_DRIFT_SQL),
     (J.market_symbol_quality, J.MARKET_SYMBOL_QUALITY_SQL),
+    (J.order_message_latency, J.ORDER_MESSAGE_LATENCY_SQL),
 ]
 
 
