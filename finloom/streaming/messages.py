@@ -1,12 +1,16 @@
 """Decode JSON order messages from a topic stream, keeping malformed ones apart.
 
 Works on any stream with ``partition``, ``offset`` and a text ``value`` column: a Kafka source
-(``value`` cast to string) or landed topic files. Valid messages and the quarantine are two file
-sinks with their own checkpoints, so a restart adds no duplicates.
+(``value`` cast to string) or landed topic files. One streaming query reads the topic once and
+splits every micro-batch into decoded messages and a quarantine of malformed ones. Each batch is
+written into its own ``batch=<id>`` folder in overwrite mode, so a batch replayed after a failure
+replaces its own earlier attempt, and the checkpoint makes a restart skip finished batches: no
+message is ever written twice.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,6 +30,10 @@ ORDER_MESSAGE_SCHEMA = T.StructType([
     T.StructField("trader_id", T.StringType()), T.StructField("note", T.StringType()),
 ])
 _ANY_OBJECT = T.MapType(T.StringType(), T.StringType())
+DECODED_SCHEMA = T.StructType([
+    T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
+    T.StructField("order_id", T.StringType()), T.StructField("symbol", T.StringType()),
+])
 
 
 def decode(messages: DataFrame, schema: T.StructType = ORDER_MESSAGE_SCHEMA) -> DataFrame:
@@ -44,16 +52,24 @@ def decode_stream(spark: SparkSession, source_dir: str, out_path: str, quarantin
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     decoded = decode(reader.load(source_dir))
-    good = decoded.where("is_valid").select(
-        "partition", "offset", F.col("order.order_id").alias("order_id"),
-        F.col("order.symbol").alias("symbol"))
-    bad = decoded.where(~F.col("is_valid")).select("topic", "partition", "offset", "key", "value")
-    queries = [
-        good.writeStream.format("parquet").option("path", out_path)
-        .option("checkpointLocation", f"{checkpoint}/decoded").trigger(availableNow=True).start(),
-        bad.writeStream.format("parquet").option("path", quarantine_path)
-        .option("checkpointLocation", f"{checkpoint}/quarantine").trigger(availableNow=True).start(),
-    ]
-    for q in queries:
-        q.awaitTermination()
-    return spark.read.parquet(out_path)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        kept = batch.persist()
+        try:
+            (kept.where("is_valid")
+             .select("partition", "offset", F.col("order.order_id").alias("order_id"),
+                     F.col("order.symbol").alias("symbol"))
+             .write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}"))
+            (kept.where(~F.col("is_valid"))
+             .select("topic", "partition", "offset", "key", "value")
+             .write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}"))
+        finally:
+            kept.unpersist()
+
+    query = (decoded.writeStream.foreachBatch(write_batch)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query.awaitTermination()
+    try:
+        return spark.read.parquet(out_path).drop("batch")
+    except AnalysisException:
+        return spark.createDataFrame([], DECODED_SCHEMA)

@@ -126,3 +126,25 @@ def test_decode_keeps_malformed_apart(spark):
                  for r in decode(df).collect())
     assert [g[1] for g in got] == [True, False, False, True, False, False]
     assert got[0][2] == "ORD1" and got[3][2] is None
+
+
+def test_decoder_restart_adds_no_duplicates(spark, sf001, tmp_path):
+    from finloom.streaming.messages import decode_stream
+    messages = spark.read.parquet(f"{sf001}/order_messages.parquet")
+    staged = tmp_path / "staged"
+    messages.repartition(3).write.parquet(str(staged))
+    files = sorted(f for f in os.listdir(staged) if f.endswith(".parquet"))
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    out, bad, ckpt = (str(tmp_path / n) for n in ("out", "bad", "ckpt"))
+    assert decode_stream(spark, str(landing), out, bad, ckpt).count() == 0
+    shutil.copy(staged / files[0], landing / files[0])
+    decode_stream(spark, str(landing), out, bad, ckpt)
+    for f in files[1:]:
+        shutil.copy(staged / f, landing / f)
+    decode_stream(spark, str(landing), out, bad, ckpt)
+    final = decode_stream(spark, str(landing), out, bad, ckpt)
+    good = spark.read.parquet(str(tmp_path / "out")).drop("batch")
+    quarantined = spark.read.parquet(bad).count()
+    assert final.count() == good.count()
+    assert final.count() + quarantined == messages.count()
