@@ -20,12 +20,12 @@ from finloom.operators.clean import (
 )
 from finloom.operators.derive import add_row_id, bin_by_mean, scale_minmax, scale_zscore
 from finloom.operators.profile import (
-    PII_NAME_WORDS_EXTENDED, Profile, duplicate_row_count, profile, profile_document,
+    PII_NAME_WORDS_EXTENDED, Profile, duplicate_row_count, json_types, profile, profile_document,
     recommend_adaptive,
 )
 from finloom.operators.quality import TRADE_NUMERIC, QualityReport, trade_checks
 from finloom.plans.common import hand_off_json, hand_off_parquet, run_folder, save_document
-from finloom.sources.files import read_auto
+from finloom.sources.files import format_of, is_json_array, read_auto
 from finloom.sources.tables import table_path
 
 JOB = "trade"
@@ -68,11 +68,25 @@ def numeric_statistics(df: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> dict
     return stats
 
 
-def run_profile(spark: SparkSession, base_dir: str) -> Profile:
-    raw = _orders(spark, base_dir)
+def profile_orders(spark: SparkSession, path: str) -> tuple[Profile, DataFrame]:
+    """Profile landed orders at ``path`` (JSON or Parquet). For JSON the type of each column is
+    voted over the raw JSON values, since the reader widens mixed types instead of voting."""
+    raw = read_auto(spark, path, allowed=("json", "parquet"))
     p = profile(raw, pii_words=PII_NAME_WORDS_EXTENDED, content_pii=True, outlier_sigma=3.0)
-    doc = profile_document(p, table_path(base_dir, "trade_orders"), "parquet", raw.schema,
-                           recommend_adaptive(p))
+    if format_of(path) == "json":
+        arrays = is_json_array(spark, path)
+        records = spark.read.text(path, wholetext=arrays)
+        votes = {r.column_name: r.inferred_type
+                 for r in json_types(records, arrays=arrays).collect()}
+        for c in p.columns:
+            c["inferred_type"] = votes.get(c["column_name"], c["inferred_type"])
+    return p, raw
+
+
+def run_profile(spark: SparkSession, base_dir: str) -> Profile:
+    path = table_path(base_dir, "trade_orders")
+    p, raw = profile_orders(spark, path)
+    doc = profile_document(p, path, format_of(path), raw.schema, recommend_adaptive(p))
     save_document(spark, doc, run_folder(spark, JOB, base_dir, "profile"))
     return p
 

@@ -47,10 +47,15 @@ def read_json_array(spark: SparkSession, path: str, schema: StructType | None =
     return reader.json(path)
 
 
+def is_json_array(spark: SparkSession, path: str) -> bool:
+    """True when the JSON at ``path`` is laid out as arrays of records (first non-blank line)."""
+    head = spark.read.text(path).where(F.trim("value") != "").limit(1).collect()
+    return bool(head) and head[0][0].lstrip().startswith("[")
+
+
 def read_json(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """JSON records either as lines or as one array per file, told apart by the first character."""
-    head = spark.read.text(path).where(F.trim("value") != "").limit(1).collect()
-    if head and head[0][0].lstrip().startswith("["):
+    if is_json_array(spark, path):
         return read_json_array(spark, path, schema)
     return read_json_lines(spark, path, schema)
 

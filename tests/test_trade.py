@@ -68,3 +68,21 @@ def test_final_and_curation(spark, sf001):
     assert published.count() > 0
     assert published.where(F.col("order_id").isNotNull()
                            & ~F.col("order_id").endswith("*")).count() == 0
+
+
+def test_profile_of_json_orders_votes_raw_values(spark, tmp_path):
+    import json
+    # Made-up order records for the test; quantity is mostly a number, once a text.
+    records = [{"order_id": "O1", "quantity": 5, "order_price": 1.5},
+               {"order_id": "O2", "quantity": "7", "order_price": 2},
+               {"order_id": "O3", "quantity": 9, "order_price": None}]
+    path = tmp_path / "orders.json"
+    path.write_text("\n".join(json.dumps(r) for r in records))
+    p, raw = trade.profile_orders(spark, str(path))
+    types = {c["column_name"]: c["inferred_type"] for c in p.columns}
+    assert dict(raw.dtypes)["quantity"] == "string"
+    assert types["quantity"] == "integer" and types["order_id"] == "string"
+    array_path = tmp_path / "orders_array.json"
+    array_path.write_text(json.dumps(records, indent=2))
+    p2, _ = trade.profile_orders(spark, str(array_path))
+    assert {c["column_name"]: c["inferred_type"] for c in p2.columns}["quantity"] == "integer"
