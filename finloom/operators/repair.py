@@ -93,8 +93,9 @@ def split_signed(df: DataFrame, log: list) -> DataFrame:
 
 
 def cap_sigma(df: DataFrame, log: list, columns: Sequence[str] | None = None,
-              sigmas: float = 3.0) -> DataFrame:
-    """Clamp to mean +- ``sigmas`` sample deviations, once, where the deviation is positive.
+              sigmas: float = 3.0, ddof: int = 1) -> DataFrame:
+    """Clamp to mean +- ``sigmas`` deviations (sample by default, ``ddof=0`` for population),
+    once, where the deviation is positive.
 
     Capped integral columns become doubles, since the limits are fractional.
     """
@@ -105,7 +106,8 @@ def cap_sigma(df: DataFrame, log: list, columns: Sequence[str] | None = None,
     aggs = []
     for c in cols:
         x = number_of(col(c), types[c])
-        aggs += [F.avg(x).alias(f"m{c}"), F.stddev_samp(x).alias(f"s{c}")]
+        sd = F.stddev_samp(x) if ddof else F.stddev_pop(x)
+        aggs += [F.avg(x).alias(f"m{c}"), sd.alias(f"s{c}")]
     stats = df.agg(*aggs).first().asDict()
     exprs = {}
     for c in cols:
