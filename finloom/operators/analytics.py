@@ -276,6 +276,23 @@ def volume_by_symbol(trades: DataFrame) -> DataFrame:
     return trades.groupBy("symbol").agg(F.sum("volume").alias("total_volume"))
 
 
+def fill_by_hour(trades: DataFrame) -> DataFrame:
+    """Per symbol and hour of the order time, over distinct order rows: orders, FILLED orders,
+    ordered and executed quantity, and the fill ratio (executed over ordered, null when nothing
+    was ordered). Rows whose time does not parse are left out."""
+    rows = trades.dropDuplicates().select(
+        "symbol", F.hour(parse_time_text(F.col("timestamp"))).alias("hour"), "quantity",
+        "executed_quantity", "order_status").where(F.col("hour").isNotNull())
+    grouped = rows.groupBy("symbol", "hour").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_if(F.col("order_status") == F.lit("FILLED")).alias("filled_orders"),
+        F.sum("quantity").alias("ordered_quantity"),
+        F.sum("executed_quantity").alias("executed_quantity"))
+    ratio = F.try_divide(F.col("executed_quantity").cast("double"),
+                         F.col("ordered_quantity").cast("double"))
+    return grouped.withColumn("fill_ratio", F.when(F.col("ordered_quantity") != 0, ratio))
+
+
 def status_summary(trades: DataFrame) -> DataFrame:
     """Orders and mean order price (2 places, half away from zero) per exact status text."""
     return (trades.groupBy("order_status")

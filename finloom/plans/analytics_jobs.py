@@ -339,6 +339,27 @@ SELECT symbol, sum(volume)::BIGINT AS total_volume FROM trade_orders GROUP BY sy
 """
 
 
+def trade_fill_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
+    """When liquidity is thin: fills per symbol and trading hour."""
+    return A.fill_by_hour(load(spark, base_dir, "trade_orders"))
+
+
+TRADE_FILL_BY_HOUR_SQL = """
+WITH d AS (SELECT DISTINCT * FROM trade_orders),
+t AS (SELECT symbol, hour(coalesce(try_strptime(timestamp, '%Y-%m-%d %H:%M:%S'),
+                                   try_strptime(timestamp, '%Y-%m-%d %H:%M'),
+                                   try_strptime(timestamp, '%Y/%m/%d %H:%M:%S'),
+                                   try_strptime(timestamp, '%Y/%m/%d %H:%M'))) AS hour,
+             quantity, executed_quantity, order_status FROM d)
+SELECT symbol, hour::INT AS hour, count(*) AS orders,
+       count(*) FILTER (WHERE order_status = 'FILLED') AS filled_orders,
+       sum(quantity)::BIGINT AS ordered_quantity, sum(executed_quantity)::BIGINT AS executed_quantity,
+       CASE WHEN sum(quantity) <> 0 THEN sum(executed_quantity)::DOUBLE / sum(quantity)::DOUBLE END
+         AS fill_ratio
+FROM t WHERE hour IS NOT NULL GROUP BY symbol, hour
+"""
+
+
 def status_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.status_summary(load(spark, base_dir, "trade_orders"))
 

@@ -36,6 +36,7 @@ CASES = [
     (J.ledger_balance_drift, J.LEDGER_BALANCE_DRIFT_SQL),
     (J.market_symbol_quality, J.MARKET_SYMBOL_QUALITY_SQL),
     (J.order_message_latency, J.ORDER_MESSAGE_LATENCY_SQL),
+    (J.trade_fill_by_hour, J.TRADE_FILL_BY_HOUR_SQL),
 ]
 
 
