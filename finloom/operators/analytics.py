@@ -240,8 +240,7 @@ def message_latency(messages: DataFrame, late_after_seconds: int = 600) -> DataF
     Malformed messages and messages without a readable time are left out; redeliveries count."""
     decoded = decode(messages).where("is_valid")
     order_ts = parse_time_text(F.col("order.timestamp"))
-    delay = (F.unix_micros(F.col("event_ts").cast("timestamp"))
-             - F.unix_micros(order_ts.cast("timestamp"))) / F.lit(1_000_000.0)
+    delay = F.timestamp_diff("MICROSECOND", order_ts, F.col("event_ts")) / F.lit(1_000_000.0)
     rows = decoded.select(F.col("order.symbol").alias("symbol"), F.hour(order_ts).alias("hour"),
                           delay.alias("delay")).where(F.col("delay").isNotNull())
     return rows.groupBy("symbol", "hour").agg(

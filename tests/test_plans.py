@@ -40,3 +40,18 @@ def test_ordered_windows_are_sliced(spark, sf0001):
     text = plan_text(A.running_balance(spark, sf0001))
     assert "__slice_key" in text
     assert "Window [" in text and "partitionBy account_id" not in text
+
+
+def test_results_do_not_depend_on_session_zone(spark, sf0001):
+    from finloom.plans import publish_jobs
+    jobs = [model_jobs.time_features, publish_jobs.quote_flatten_load, A.order_message_latency,
+            A.trade_fill_by_hour]
+    try:
+        for job in jobs:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+            utc = sorted(map(tuple, job(spark, sf0001).collect()), key=repr)
+            spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+            other = sorted(map(tuple, job(spark, sf0001).collect()), key=repr)
+            assert utc == other, job.__name__
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
