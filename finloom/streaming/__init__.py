@@ -1,0 +1 @@
+"""Structured Streaming jobs: incremental file ingestion and order-message decoding."""
