@@ -44,5 +44,7 @@ def save_document(spark: SparkSession, doc: dict, path: str) -> None:
 
 
 def hand_off_parquet(df: DataFrame, path: str) -> DataFrame:
+    """Write records as Parquet into the job's own run folder and continue from the written copy
+    (columnar and typed, the cheaper hand-off where no text format is asked for)."""
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)

@@ -24,7 +24,7 @@ from finloom.operators.profile import (
     recommend_adaptive,
 )
 from finloom.operators.quality import TRADE_NUMERIC, QualityReport, trade_checks
-from finloom.plans.common import hand_off_json, hand_off_parquet, run_folder, save_document
+from finloom.plans.common import hand_off_parquet, run_folder, save_document
 from finloom.sources.files import format_of, is_json_array, read_auto
 from finloom.sources.tables import table_path
 
@@ -99,7 +99,7 @@ def trade_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _deduplicated(spark: SparkSession, raw: DataFrame, duplicates: int, base_dir: str) -> DataFrame:
     out = raw if duplicates == 0 else dedup_exact(raw)
-    return hand_off_json(out, run_folder(spark, JOB, base_dir, "deduplicated"))
+    return hand_off_parquet(out, run_folder(spark, JOB, base_dir, "deduplicated"))
 
 
 def trade_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -128,7 +128,7 @@ def trade_mask(spark: SparkSession, base_dir: str) -> DataFrame:
     """Deduplicated orders with personal-data columns masked; the masked records are written."""
     deduplicated = dedup_exact(_orders(spark, base_dir))
     masked = mask_columns(deduplicated, personal_columns(deduplicated))
-    return hand_off_json(masked, run_folder(spark, JOB, base_dir, "masked"))
+    return hand_off_parquet(masked, run_folder(spark, JOB, base_dir, "masked"))
 
 
 TRADE_MASK_SQL = """
@@ -174,7 +174,7 @@ def trade_etl(spark: SparkSession, base_dir: str) -> DataFrame:
     stats = numeric_statistics(raw)
     cleaned = clean_and_scale(dedup_exact(raw), stats)
     numbered = add_row_id(cleaned, order_by=[c for c in raw.columns])
-    return hand_off_json(numbered, run_folder(spark, JOB, base_dir, "transformed"))
+    return hand_off_parquet(numbered, run_folder(spark, JOB, base_dir, "transformed"))
 
 
 def _check(spark: SparkSession, df: DataFrame, base_dir: str, name: str) -> QualityReport:
@@ -224,7 +224,7 @@ def _repair_and_publish(spark: SparkSession, current: DataFrame, before: Quality
 def trade_final(spark: SparkSession, base_dir: str) -> DataFrame:
     """Repair deduplicated orders for failed checks (types, sigma caps, fill quantity, price
     band), publish Parquet, re-check, and return the before/after comparison per check."""
-    deduplicated = hand_off_json(dedup_exact(_orders(spark, base_dir)),
+    deduplicated = hand_off_parquet(dedup_exact(_orders(spark, base_dir)),
                                  run_folder(spark, JOB, base_dir, "deduplicated"))
     before = _check(spark, deduplicated, base_dir, "quality_report")
     return _repair_and_publish(spark, deduplicated, before, base_dir)[1]
@@ -245,7 +245,7 @@ def trade_curation(spark: SparkSession, base_dir: str) -> DataFrame:
     stats = numeric_statistics(raw)
     current = clean_and_scale(current, stats, clean="ETL_CLEAN" in steps,
                               transform="ETL_TRANSFORM" in steps)
-    current = hand_off_json(current, run_folder(spark, JOB, base_dir, "transformed"))
+    current = hand_off_parquet(current, run_folder(spark, JOB, base_dir, "transformed"))
     before = _check(spark, current, base_dir, "quality_report")
     return _repair_and_publish(spark, current, before, base_dir)[0]
 
