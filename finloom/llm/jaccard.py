@@ -314,25 +314,39 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                                            "p int, kind int, data binary")
     met = saved(index.repartitionById(partitions, F.col("p")).mapInArrow(_meet, "a long, b long, subset long, parity long"))
 
-    def links(pairs: DataFrame) -> DataFrame:
-        """Verified pairs. Sizes and sketches rule most others out without their texts."""
+    def likely(pairs: DataFrame) -> DataFrame:
+        """Pairs that sizes and sketches do not rule out."""
         a = classes.select(F.col("key").alias("a"), F.col("id").alias("id_a"), F.col("n").alias("n_a"), *(F.col(s).alias(f"{s}_a") for s in sketch))
         b = classes.select(F.col("key").alias("b"), F.col("id").alias("id_b"), F.col("n").alias("n_b"), *(F.col(s).alias(f"{s}_b") for s in sketch))
         differ = sum((F.bit_count(F.col(f"{s}_a").bitwiseXOR(F.col(f"{s}_b"))) for s in sketch), F.lit(0))
         both = F.col("n_a") + F.col("n_b")
-        likely = saved(pairs.distinct().join(a, "a").join(b, "b")
-                       .filter((100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-                               & ((100 + percent) * differ <= (100 - percent) * both))
-                       .select("a", "b", "id_a", "id_b"))
-        needed = sized(saved(likely.select(F.col("id_a").alias("id"), F.col("a").alias("key"))
-                             .union(likely.select("id_b", "b")).distinct()))
+        return saved(pairs.distinct().join(a, "a").join(b, "b")
+                     .filter((100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+                             & ((100 + percent) * differ <= (100 - percent) * both))
+                     .select("a", "b", "id_a", "id_b"))
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        needed = sized(saved(pairs.select(F.col("id_a").alias("id"), F.col("a").alias("key"))
+                             .union(pairs.select("id_b", "b")).distinct()))
         found = docs.join(needed, "id").select("key", "text")
-        return saved(likely.select("a", "b")
+        return saved(pairs.select("a", "b")
                      .join(found.select(F.col("key").alias("a"), F.col("text").alias("text_a")), "a")
                      .join(found.select(F.col("key").alias("b"), F.col("text").alias("text_b")), "b")
                      .select("a", "b", "text_a", "text_b")
                      .mapInArrow(partial(_verify, size=size, percent=percent), "a long, b long"))
 
+    def links(pairs: DataFrame) -> DataFrame:
+        """Enough verified pairs to connect whatever ``pairs`` can connect: first each class with the
+        smallest it may be linked with, then all pairs whose ends are still apart."""
+        pairs = likely(pairs)
+        first = verified(saved(pairs.groupBy("b", "id_b").agg(F.min(F.struct("a", "id_a")).alias("least"))
+                               .select("least.a", "b", "least.id_a", "id_b")))
+        roots = connected_components(first)
+        left, right = (roots.select(F.col("node").alias(x), F.col("root").alias(f"root_{x}")) for x in ("a", "b"))
+        apart = saved(pairs.join(left, "a", "left").join(right, "b", "left")
+                      .filter(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b", "id_a", "id_b"))
+        return first if apart.isEmpty() else first.union(verified(apart))
+
     crowds = met.filter("subset IS NOT NULL").select("subset", F.col("a").alias("key"), "parity")
     whole = crowds.filter(F.col("parity") < int(SHORT))
     hubs = whole.groupBy("subset").agg(F.min("key").alias("hub"))
