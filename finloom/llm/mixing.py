@@ -60,7 +60,7 @@ def mix_sources(docs: DataFrame, size: Column, id_col: str = "doc_id", source_co
                 seed: int = 17) -> DataFrame:
     """Plan a mixture of ``docs`` in which each source has its target size.
 
-    Returns one row per row of ``docs``: ``doc`` (all its columns), ``size``, ``source_size``, ``target`` (see
+    Returns one row per row of ``docs``: ``doc`` (all its columns), ``place`` (its random place in its source), ``size``, ``source_size``, ``target`` (see
     ``source_targets``) and ``shards``, an array with the output shard of every copy: empty if the document is
     left out. A document is drawn at most ``most`` times, rounded up. The sizes of the copies of a source
     come within one document of its target. The same rows and seed give the same plan, in any partitioning.
@@ -105,11 +105,11 @@ def mix_sources(docs: DataFrame, size: Column, id_col: str = "doc_id", source_co
     drops = F.col("edge") & (F.col("cut").isNull() | (F.col("place") > F.col("cut")))
     stays = F.filter("draws", lambda x: (x["draw"] <= F.col("passes")) | ~F.coalesce(drops, F.lit(False)))
     return (docs.join(sized(plan), F.col("source").eqNullSafe(F.col("of")) & (block == F.col("at")))
-            .select("doc", "size", "source_size", "target", F.coalesce(F.transform(stays, lambda x: x["shard"]), F.array().cast("array<int>")).alias("shards")))
+            .select("doc", "place", "size", "source_size", "target", F.coalesce(F.transform(stays, lambda x: x["shard"]), F.array().cast("array<int>")).alias("shards")))
 
 
 def mixed_rows(plan: DataFrame, seed: int = 17) -> DataFrame:
     """The mixture itself: ``shard``, ``position`` (a random order within the shard) and ``doc``, once for every
     copy. Write it partitioned by shard and sorted by position."""
-    copies = plan.select("doc", F.posexplode("shards").alias("copy", "shard"))
-    return copies.select("shard", F.xxhash64(F.lit(seed), "shard", "copy", F.to_json("doc")).alias("position"), "doc")
+    copies = plan.select("doc", "place", F.posexplode("shards").alias("copy", "shard"))
+    return copies.select("shard", F.xxhash64(F.lit(seed), "copy", "place").alias("position"), "doc")

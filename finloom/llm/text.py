@@ -91,6 +91,14 @@ def words(chunk: Chunk) -> Words:
     return runs((~WHITE_SPACE[chunk.data]).view(np.uint8), chunk.offsets)
 
 
+def letter_kinds(punctuation: bool) -> np.ndarray:
+    """Kind of each byte: 1 for letters and digits, 2 for punctuation if it is wanted, else 0."""
+    kinds = np.full(256, 2 if punctuation else 0, np.uint8)
+    kinds[[*range(ord("0"), ord("9") + 1), *range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1), *range(128, 256)]] = 1
+    kinds[WHITE_SPACE] = 0
+    return kinds
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the information of every bit over all 64 (a bijection)."""
     x = x ^ (x >> U64(33))
