@@ -23,9 +23,10 @@ from pyspark.sql.types import StructType
 from finloom.llm import text as T
 
 U64 = np.uint64
-WALKS = 10
+WALKS = 8
 PLACES = 4
 MIN_WORDS = 8
+SHORT_BITS = 20
 ITEMS = 20_000  # searched for in one pass over the documents
 
 
@@ -34,6 +35,7 @@ class Table(NamedTuple):
 
     places: tuple[int, ...]
     keys: np.ndarray
+    known: np.ndarray  # whether any key has these first bits
     item: np.ndarray
     offset: np.ndarray
 
@@ -42,7 +44,8 @@ class Index(NamedTuple):
     ids: list
     items: list[np.ndarray]
     tables: list[list[Table]]  # by walk, then window size
-    firsts: list[np.ndarray]  # by walk: which words may stand at the first place, by their last 16 bits
+    starts: np.ndarray  # which words may begin a window, by their first bits
+    pairs: list[np.ndarray]  # by walk: which words may stand at the first two places, by a short hash of both
     percent: int
 
 
@@ -52,16 +55,17 @@ def word_hashes(chunk: T.Chunk) -> tuple[np.ndarray, np.ndarray]:
     return T.hash_words(chunk.data, words.start, words.end, lower=True), words.text
 
 
-def bits_of(words: np.ndarray, walk: int) -> np.ndarray:
-    return T.mix(words + U64(0xA0761D6478BD642F * (walk + 1) % (1 << 64)))
-
-
-def advance(at: np.ndarray, bits: np.ndarray, begin: int, end: int) -> np.ndarray:
+def advance(at: np.ndarray, words: np.ndarray, walk: int, begin: int, end: int) -> np.ndarray:
+    """Take the steps from ``begin`` to ``end`` of a walk; each reads another bit of the word it stands on."""
     for step in range(begin, end):
-        at = at + ((bits[at] >> U64(step % 64)) & U64(1)).astype(np.int64)
+        at = at + (words[at] >> U64((step * (2 * walk + 1) + 7 * walk) % 64) & U64(1)).view(np.int64)
     return at
 
 
+def short_hash(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return ((first * U64(0x9E3779B97F4A7C15) ^ second) * U64(0xD6E8FEB86659FD93) >> U64(64 - SHORT_BITS)).view(np.int64)
+
+
 def build_index(rows: list[tuple[object, str]], percent: int) -> Index:
     ids, items = [], []
     for chunk in T.chunks(pa.array([text for _, text in rows], pa.string())):
@@ -74,25 +78,25 @@ def build_index(rows: list[tuple[object, str]], percent: int) -> Index:
     by_size = defaultdict(list)
     for k, item in enumerate(items):
         by_size[1 << (item.size.bit_length() - 1)].append(k)
-    tables, firsts = [], []
+    tables, pairs, starts = [], [], np.zeros(1 << SHORT_BITS, bool)
     for walk in range(WALKS if items else 0):
         draw = np.random.default_rng(walk)
-        first, allowed, of_walk = walk % 4, np.zeros(1 << 16, bool), []
+        second, allowed, of_walk = 1 + walk % 2, np.zeros(1 << SHORT_BITS, bool), []
         for size, members in sorted(by_size.items()):
-            rest = np.array_split(np.arange(4, max(size * 3 // 2, 4 + PLACES)), PLACES - 1)
-            places = (first, *(int(draw.choice(part)) for part in rest))
+            rest = np.array_split(np.arange(4, max(size * 3 // 2, 4 + PLACES)), PLACES - 2)
+            places = (0, second, *(int(draw.choice(part)) for part in rest))
             keys, names, offsets = [], [], []
             for k in members:
                 item = items[k]
                 padded = np.r_[item, np.zeros(places[-1] + 1, U64)]
                 start = np.arange(item.size - size + 1)
-                at, key, before = start, np.zeros(start.size, U64), 0
-                bits = bits_of(padded, walk)
-                for place in places:
-                    at = advance(at, bits, before, place)
+                starts[(padded[start] >> U64(64 - SHORT_BITS)).view(np.int64)] = True
+                at, key, before = start, padded[start], 0
+                for place in places[1:]:
+                    at = advance(at, padded, walk, before, place)
                     before = place
-                    if place == first:
-                        allowed[(padded[at] & U64(0xFFFF)).astype(np.int64)] = True
+                    if place == second:
+                        allowed[short_hash(padded[start], padded[at])] = True
                     key = T.mix(key + padded[at])
                 inside = at < item.size
                 keys.append(key[inside])
@@ -100,10 +104,12 @@ def build_index(rows: list[tuple[object, str]], percent: int) -> Index:
                 names.append(np.full(int(inside.sum()), k))
             keys, names, offsets = (np.concatenate(x) for x in (keys, names, offsets))
             order = np.argsort(keys)
-            of_walk.append(Table(places, keys[order], names[order], offsets[order]))
+            known = np.zeros(1 << SHORT_BITS, bool)
+            known[(keys >> U64(64 - SHORT_BITS)).view(np.int64)] = True
+            of_walk.append(Table(places, keys[order], known, names[order], offsets[order]))
         tables.append(of_walk)
-        firsts.append(allowed)
-    return Index(ids, items, tables, firsts, percent)
+        pairs.append(allowed)
+    return Index(ids, items, tables, starts, pairs, percent)
 
 
 def nearest(item: dict[int, int], size: int, words: list[int]) -> tuple[int, int]:
@@ -142,23 +148,27 @@ def _search(batches: Iterator[pa.RecordBatch], index: Index) -> Iterator[pa.Reco
             hashes, owner = word_hashes(chunk)
             padded = np.r_[hashes, np.zeros(reach, U64)]
             found = []
+            begins = np.flatnonzero(index.starts[(hashes >> U64(64 - SHORT_BITS)).view(np.int64)])
+            begun = hashes[begins]
             for walk, tables in enumerate(index.tables):
-                bits = bits_of(padded, walk)
-                first = tables[0].places[0]
-                at = advance(np.arange(hashes.size), bits, 0, first)
-                start = np.flatnonzero(index.firsts[walk][(padded[at] & U64(0xFFFF)).astype(np.int64)])
-                at = at[start]
+                second = tables[0].places[1]
+                at = advance(begins, padded, walk, 0, second)
+                some = np.flatnonzero(index.pairs[walk][short_hash(begun, padded[at])])
+                here, at, key = begins[some], at[some], T.mix(begun[some] + padded[at[some]])
                 for table in tables:
-                    here, now, key, before = start, at, T.mix(padded[at]), first
-                    for place in table.places[1:]:
-                        now = advance(now, bits, before, place)
-                        key, before = T.mix(key + padded[now]), place
-                    low = np.searchsorted(table.keys, key, side="left")
-                    hit = np.flatnonzero((low < table.keys.size) & (table.keys[np.minimum(low, table.keys.size - 1)] == key))
-                    low, high = low[hit], np.searchsorted(table.keys, key[hit], side="right")
+                    now, before = at, second
+                    of_all = key
+                    for place in table.places[2:]:
+                        now = advance(now, padded, walk, before, place)
+                        of_all, before = T.mix(of_all + padded[now]), place
+                    likely = np.flatnonzero(table.known[(of_all >> U64(64 - SHORT_BITS)).view(np.int64)])
+                    of_all = of_all[likely]
+                    low = np.searchsorted(table.keys, of_all, side="left")
+                    hit = np.flatnonzero((low < table.keys.size) & (table.keys[np.minimum(low, table.keys.size - 1)] == of_all))
+                    low, high = low[hit], np.searchsorted(table.keys, of_all[hit], side="right")
                     count = high - low
                     entry = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
-                    place = np.repeat(here[hit], count)
+                    place = np.repeat(here[likely[hit]], count)
                     found.append(np.stack([owner[place], table.item[entry], place - table.offset[entry]], 1))
             rows = {}
             if found:
@@ -173,7 +183,10 @@ def _search(batches: Iterator[pa.RecordBatch], index: Index) -> Iterator[pa.Reco
                         continue
                     begin = max(first_word[text], (stretch - 1) * slack)
                     end = min(first_word[text + 1], (stretch + 2) * slack + size)
-                    distance, last = nearest(places_of[k], size, hashes[begin:end].tolist())
+                    words = hashes[begin:end].tolist()
+                    if sum(map(places_of[k].__contains__, words)) < size - most:
+                        continue
+                    distance, last = nearest(places_of[k], size, words)
                     if distance <= most:
                         rows[text, k] = min(rows.get((text, k), (size, 0)), (distance, int(begin - first_word[text]) + last))
             texts = pa.array([text + chunk.first for text, _ in rows], pa.int64())
