@@ -2,8 +2,8 @@
 
 Two sets of sizes ``l <= s`` with similarity ``t`` or more differ in at most ``l * (1 - t) / t``
 elements. The hash space is cut into more segments than that, so some segment holds the same subset
-of both sets, and the next segment differs by one element at most: subsets are indexed, their
-one-element neighbourhood is a filter. Where a size band is so crowded that short subsets would meet
+of both sets, the next segment differs by one element at most, and the next two by two: subsets are
+indexed, and the neighbourhood of the segments after them is a filter. Where a size band is so crowded that short subsets would meet
 by chance too often, the band gets half as many segments, each of which may differ by one element:
 then every subset is also indexed with each single element left out. The cheaper of the two is chosen
 for each band from the number of texts in it. Each pair found is verified on its whole sets.
@@ -30,12 +30,13 @@ from finloom.llm.frames import saved, shuffle_partitions, sized
 
 U64 = np.uint64
 HASH_BITS = 54  # of a shingle; the ten bits above number the text within its chunk
-SKETCH_WORDS = 8  # of 64 bits
+SKETCH_WORDS = 32  # of 64 bits
 PAIRED = 64  # classes with one subset that are paired at once
 CROWDED = 256  # rows of one subset in one map task from which they are dealt out
 FLUSH_ROWS = 3_000_000
 PARTITION_ROWS = 3_000_000
 
+NEXT = np.uint32((1 << 15) - 1)  # parity of the next segment; the one after it takes the next 15 bits
 PARITY = np.uint32((1 << 30) - 1)
 LOOSE = np.uint32(1 << 30)  # the band allows one difference in each segment
 SHORT = np.uint32(1 << 31)  # the subset with one element left out
@@ -139,10 +140,10 @@ def subsets(owner: np.ndarray, hashes: np.ndarray, keys: np.ndarray, sizes: np.n
         value = T.mix(element * U64(0x9FB21C651E98DF25))
         total, parity = np.zeros(count.sum(), U64), np.zeros(count.sum(), np.uint32)
         total[cell[begin]] = np.add.reduceat(value, begin)
-        parity[cell[begin]] = np.bitwise_xor.reduceat(np.uint32(1) << (element % U64(30)).astype(np.uint32), begin)
+        parity[cell[begin]] = np.bitwise_xor.reduceat(np.uint32(1) << (element % U64(15)).astype(np.uint32), begin)
         after = np.arange(1, total.size + 1)
         after[(base + count - 1)[take]] = base[take]
-        near = parity[after]
+        near = parity[after] | parity[after[after]] << np.uint32(15)
         holder = np.repeat(np.arange(sizes.size), count)
         place = T.mix((band[holder].astype(U64) << U64(40)) + (np.arange(total.size) - base[holder]).astype(U64) + U64(1))
         loose = bands.allowed[band[holder]] == 2
@@ -251,8 +252,8 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rest = length - k - 1
             hub = np.repeat(begin + k, rest)
             other = hub + 1 + np.arange(hub.size) - np.repeat(np.cumsum(rest) - rest, rest)
-            differ = np.bitwise_count((rows["parity"][hub] ^ rows["parity"][other]) & PARITY)
-            near = differ <= np.where(rows["parity"][hub] & LOOSE, 3, 1)
+            differ, loose = rows["parity"][hub] ^ rows["parity"][other], (rows["parity"][hub] & LOOSE) != 0
+            near = (np.bitwise_count(differ & NEXT) <= np.where(loose, 3, 1)) & (np.bitwise_count(differ & PARITY) <= np.where(loose, 5, 2))
             a, b = rows["key"][hub[near]], rows["key"][other[near]]
             pairs.append(np.stack([np.minimum(a, b), np.maximum(a, b)], 1)[a != b])
     both = np.concatenate([np.zeros((0, 2), np.int64), *pairs])
@@ -361,10 +362,11 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         mixed = saved(placed.join(split.select("subset"), "subset"))
         left = mixed.filter(F.col("parity") < int(SHORT)).select("subset", F.col("key").alias("a"), F.col("parity").alias("near_a"), F.col("root").alias("root_a"))
         right = mixed.select("subset", F.col("key").alias("b"), F.col("parity").alias("near_b"), F.col("root").alias("root_b"))
-        differ = F.bit_count(F.col("near_a").bitwiseXOR(F.col("near_b")).bitwiseAND(F.lit(int(PARITY))))
+        differ = lambda bits: F.bit_count(F.col("near_a").bitwiseXOR(F.col("near_b")).bitwiseAND(F.lit(int(bits))))
+        loose = F.col("near_a").bitwiseAND(F.lit(int(LOOSE))) != 0
         near = left.join(right, (left.subset == right.subset) & (F.col("root_a") != F.col("root_b"))
                          & ((F.col("near_b") >= int(SHORT)) | (F.col("a") < F.col("b")))
-                         & (differ <= F.when(F.col("near_a").bitwiseAND(F.lit(int(LOOSE))) != 0, 3).otherwise(1)))
+                         & (differ(NEXT) <= F.when(loose, 3).otherwise(1)) & (differ(PARITY) <= F.when(loose, 5).otherwise(2)))
         second = links(near.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
         roots = connected_components(first.union(second))
     member = texts.select("id", "key", F.col("n").alias("n_shingles")).join(roots.withColumnRenamed("node", "key"), "key", "left")
