@@ -85,8 +85,8 @@ def _describe(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Recor
             sketch = np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64).reshape(texts, SKETCH_WORDS)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).slice(chunk.first, texts), pa.array(keys), pa.array(sizes.astype(np.int32)),
-                 *(pa.array(sketch[:, k].copy()) for k in range(SKETCH_WORDS))],
-                names=["id", "key", "n", *(f"s{k}" for k in range(SKETCH_WORDS))])
+                 pa.ListArray.from_arrays(pa.array(np.arange(texts + 1, dtype=np.int32) * SKETCH_WORDS), pa.array(sketch.ravel()))],
+                names=["id", "key", "n", "sketch"])
 
 
 def size_bands(largest: int, percent: int) -> np.ndarray:
@@ -302,11 +302,10 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     if not 50 <= percent < 100:
         raise ValueError("percent must be at least 50 and below 100")
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    sketch = [f"s{k}" for k in range(SKETCH_WORDS)]
     texts = saved(docs.mapInArrow(partial(_describe, size=size),
-                                  "id long, key long, n int, " + ", ".join(f"{s} long" for s in sketch)))
+                                  "id long, key long, n int, sketch array<long>"))
     classes = saved(texts.filter("n > 0").groupBy("key").agg(
-        F.min("id").alias("id"), F.first("n").alias("n"), *(F.first(s).alias(s) for s in sketch)))
+        F.min("id").alias("id"), F.first("n").alias("n"), F.first("sketch").alias("sketch")))
     sizes = {r.n: r["count"] for r in classes.groupBy("n").count().toLocalIterator()}
     bands = allocate(sizes, percent)
     rows = sum(n * c for n, c in sizes.items()) * (2.2 if (bands.allowed == 2).any() else 0.5)
@@ -317,9 +316,9 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     def likely(pairs: DataFrame) -> DataFrame:
         """Pairs that sizes and sketches do not rule out."""
-        a = classes.select(F.col("key").alias("a"), F.col("id").alias("id_a"), F.col("n").alias("n_a"), *(F.col(s).alias(f"{s}_a") for s in sketch))
-        b = classes.select(F.col("key").alias("b"), F.col("id").alias("id_b"), F.col("n").alias("n_b"), *(F.col(s).alias(f"{s}_b") for s in sketch))
-        differ = sum((F.bit_count(F.col(f"{s}_a").bitwiseXOR(F.col(f"{s}_b"))) for s in sketch), F.lit(0))
+        a = classes.select(F.col("key").alias("a"), F.col("id").alias("id_a"), F.col("n").alias("n_a"), F.col("sketch").alias("sketch_a"))
+        b = classes.select(F.col("key").alias("b"), F.col("id").alias("id_b"), F.col("n").alias("n_b"), F.col("sketch").alias("sketch_b"))
+        differ = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda x, y: x + y)
         both = F.col("n_a") + F.col("n_b")
         return saved(pairs.distinct().join(a, "a").join(b, "b")
                      .filter((100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
