@@ -62,7 +62,7 @@ def mask_columns(df: DataFrame, columns: Iterable[str]) -> DataFrame:
 
 def clean_numeric(df: DataFrame, columns: Sequence[str],
                   integer_tokens: Sequence[str] = INTEGER_NAME_TOKENS) -> DataFrame:
-    """Text to numbers: blank or bad cells become 0; count-like names truncate toward zero."""
+    """Text to numbers: blank or bad cells, and counts too large for a whole number, become 0; count-like names truncate toward zero."""
     exprs = {}
     types = fields(df)
     for c in columns:
@@ -70,7 +70,7 @@ def clean_numeric(df: DataFrame, columns: Sequence[str],
         value = parse_number(col(c)) if isinstance(dtype, T.StringType) else col(c).cast("double")
         value = F.coalesce(value, F.lit(0.0))
         if name_has_token(c, integer_tokens):
-            value = value.cast("bigint")
+            value = F.coalesce(value.try_cast("bigint"), F.lit(0))
         exprs[c] = value
     return df.withColumns(exprs)
 

@@ -28,6 +28,13 @@ def run_folder(spark: SparkSession, job: str, base_dir: str, *parts: str) -> str
     return job_path(spark, job, digest, run_id(spark), *parts)
 
 
+def lasting_folder(spark: SparkSession, job: str, base_dir: str, *parts: str) -> str:
+    """Folder of ``job`` for the input folder ``base_dir`` that later runs find again, for a stream's table
+    and checkpoint."""
+    digest = hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:12]
+    return job_path(spark, job, digest, "lasting", *parts)
+
+
 def hand_off_json(df: DataFrame, path: str) -> DataFrame:
     """Write records as JSON lines and continue from the written copy (same schema).
 

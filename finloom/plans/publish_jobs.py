@@ -104,9 +104,11 @@ def quote_flatten_load(spark: SparkSession, base_dir: str) -> DataFrame:
     bars = flatten_quotes(load(spark, base_dir, "quote_payloads"))
     schema = curated_schema(base_dir)
     W.ensure_schema(spark, schema)
-    (bars.write.mode("append")
-     .option("path", run_folder(spark, "publish", base_dir, "intraday_bars"))
-     .saveAsTable(W.qualified(schema, "intraday_bars")))
+    table = W.qualified(schema, "intraday_bars")
+    writer = bars.write.mode("append")
+    if not spark.catalog.tableExists(table):  # a table keeps the location it was created with
+        writer = writer.option("path", run_folder(spark, "publish", base_dir, "intraday_bars"))
+    writer.saveAsTable(table)
     return bars
 
 

@@ -24,7 +24,7 @@ SUFFIX_FORMATS = {
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None,
              infer_types: bool = False) -> DataFrame:
     """Header CSV; all cells text unless a schema is given or type inference is asked for."""
-    reader = spark.read.option("header", True).option("escape", '"')
+    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", True)
     if schema is not None:
         reader = reader.schema(schema)
     elif infer_types:
@@ -118,7 +118,8 @@ def write_csv(df: DataFrame, path: str, columns: Sequence[str] | None = None,
               mode: str = "errorifexists") -> None:
     """Header CSV in a fixed column order."""
     out = df.select(*columns) if columns else df
-    out.write.mode(mode).option("header", True).option("escape", '"').csv(path)
+    (out.write.mode(mode).option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def write_orc(df: DataFrame, path: str, mode: str = "errorifexists") -> None:

@@ -100,3 +100,9 @@ def test_flatten_quotes_daily_layout(spark):
     payloads = spark.createDataFrame([("X", json.dumps(doc))], "symbol string, payload string")
     rows = flatten_quotes(payloads, carry=("symbol",), daily=True).orderBy("date").collect()
     assert [(str(r.date), r.volume) for r in rows] == [("1970-01-02", None), ("1970-01-03", 7)]
+
+
+def test_csv_keeps_outer_spaces_and_line_breaks(spark, tmp_path):
+    rows = [(" a ", "one\ntwo"), ("b", 'say "x", y')]
+    files.write_csv(spark.createDataFrame(rows, "k string, v string"), str(tmp_path / "out"))
+    assert sorted(map(tuple, files.read_csv(spark, str(tmp_path / "out")).collect())) == sorted(rows)
