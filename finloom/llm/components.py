@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from finloom.llm.frames import saved
+from finloom.llm.frames import written
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,20 +17,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     shape of the graph. Repeated edges and edges from a node to itself do no harm; an empty table
     gives an empty table.
     """
-    edges = saved(edges.select("a", "b").distinct())
-    labels = saved(edges.select(F.col("a").alias("node")).union(edges.select("b")).distinct()
+    edges = written(edges.select("a", "b").distinct())
+    labels = written(edges.select(F.col("a").alias("node")).union(edges.select("b")).distinct()
                    .withColumn("root", F.col("node")))
     while True:
         edges = edges.filter("a <> b")
         if edges.isEmpty():
             return labels
         both = edges.select(F.col("a").alias("from"), F.col("b").alias("to")).union(edges.select("b", "a"))
-        step = saved(both.groupBy("from").agg(F.min("to").alias("to"))
+        step = written(both.groupBy("from").agg(F.min("to").alias("to"))
                      .select("from", F.least("from", "to").alias("to")))
-        labels = saved(labels.join(step, labels.root == step["from"], "left")
+        labels = written(labels.join(step, labels.root == step["from"], "left")
                        .select("node", F.coalesce("to", "root").alias("root")))
         near = step.select(F.col("from").alias("a"), F.col("to").alias("to_a"))
         far = step.select(F.col("from").alias("b"), F.col("to").alias("to_b"))
-        edges = saved(edges.join(near, "a").join(far, "b")
+        edges = written(edges.join(near, "a").join(far, "b")
                       .select(F.col("to_a").alias("a"), F.col("to_b").alias("b"))
                       .filter("a <> b").distinct())

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from finloom.session import ensure_checkpoint_dir
+from finloom.session import ensure_checkpoint_dir, job_path
 
 #: Rows of a few columns that may be sent to every executor (some tens of megabytes at most).
 BROADCAST_ROWS = 500_000
@@ -17,6 +19,17 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def written(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into a table of its own in the shared output folder and continue from that.
+
+    Loops of joins need this rather than ``saved``: a checkpoint inherits the estimated size of its plan,
+    which each join multiplies, until the estimates alone fill the driver. A table has its true size.
+    """
+    path = job_path(df.sparkSession, "text", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from finloom.llm import text as T
 from finloom.llm.components import connected_components
-from finloom.llm.frames import saved, shuffle_partitions, sized
+from finloom.llm.frames import shuffle_partitions, sized, written
 
 U64 = np.uint64
 HASH_BITS = 54  # of a shingle; the ten bits above number the text within its chunk
@@ -303,9 +303,9 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         raise ValueError("percent must be at least 50 and below 100")
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     sketch = [f"s{k}" for k in range(SKETCH_WORDS)]
-    texts = saved(docs.mapInArrow(partial(_describe, size=size),
+    texts = written(docs.mapInArrow(partial(_describe, size=size),
                                   "id long, key long, n int, " + ", ".join(f"{s} long" for s in sketch)))
-    classes = saved(texts.filter("n > 0").groupBy("key").agg(
+    classes = written(texts.filter("n > 0").groupBy("key").agg(
         F.min("id").alias("id"), F.first("n").alias("n"), *(F.first(s).alias(s) for s in sketch)))
     sizes = {r.n: r["count"] for r in classes.groupBy("n").count().toLocalIterator()}
     bands = allocate(sizes, percent)
@@ -313,7 +313,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     partitions = max(shuffle_partitions(docs.sparkSession), int(rows // PARTITION_ROWS) + 1)
     index = docs.select("text").mapInArrow(partial(_index, size=size, bands=bands, partitions=partitions),
                                            "p int, kind int, data binary")
-    met = saved(index.repartitionById(partitions, F.col("p")).mapInArrow(_meet, "a long, b long, subset long, parity long"))
+    met = written(index.repartitionById(partitions, F.col("p")).mapInArrow(_meet, "a long, b long, subset long, parity long"))
 
     def likely(pairs: DataFrame) -> DataFrame:
         """Pairs that sizes and sketches do not rule out."""
@@ -321,16 +321,16 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         b = classes.select(F.col("key").alias("b"), F.col("id").alias("id_b"), F.col("n").alias("n_b"), *(F.col(s).alias(f"{s}_b") for s in sketch))
         differ = sum((F.bit_count(F.col(f"{s}_a").bitwiseXOR(F.col(f"{s}_b"))) for s in sketch), F.lit(0))
         both = F.col("n_a") + F.col("n_b")
-        return saved(pairs.distinct().join(a, "a").join(b, "b")
+        return written(pairs.distinct().join(a, "a").join(b, "b")
                      .filter((100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
                              & ((100 + percent) * differ <= (100 - percent) * both))
                      .select("a", "b", "id_a", "id_b"))
 
     def verified(pairs: DataFrame) -> DataFrame:
-        needed = sized(saved(pairs.select(F.col("id_a").alias("id"), F.col("a").alias("key"))
+        needed = sized(written(pairs.select(F.col("id_a").alias("id"), F.col("a").alias("key"))
                              .union(pairs.select("id_b", "b")).distinct()))
         found = docs.join(needed, "id").select("key", "text")
-        return saved(pairs.select("a", "b")
+        return written(pairs.select("a", "b")
                      .join(found.select(F.col("key").alias("a"), F.col("text").alias("text_a")), "a")
                      .join(found.select(F.col("key").alias("b"), F.col("text").alias("text_b")), "b")
                      .select("a", "b", "text_a", "text_b")
@@ -340,11 +340,11 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         """Enough verified pairs to connect whatever ``pairs`` can connect: first each class with the
         smallest it may be linked with, then all pairs whose ends are still apart."""
         pairs = likely(pairs)
-        first = verified(saved(pairs.groupBy("b", "id_b").agg(F.min(F.struct("a", "id_a")).alias("least"))
+        first = verified(written(pairs.groupBy("b", "id_b").agg(F.min(F.struct("a", "id_a")).alias("least"))
                                .select("least.a", "b", "least.id_a", "id_b")))
         roots = connected_components(first)
         left, right = (roots.select(F.col("node").alias(x), F.col("root").alias(f"root_{x}")) for x in ("a", "b"))
-        apart = saved(pairs.join(left, "a", "left").join(right, "b", "left")
+        apart = written(pairs.join(left, "a", "left").join(right, "b", "left")
                       .filter(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b", "id_a", "id_b"))
         return first if apart.isEmpty() else first.union(verified(apart))
 
@@ -356,10 +356,10 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     first = links(met.filter("subset IS NULL").select("a", "b").union(stars))
     roots = connected_components(first)
     if not crowds.isEmpty():
-        placed = saved(crowds.join(roots, crowds.key == roots.node, "left")
+        placed = written(crowds.join(roots, crowds.key == roots.node, "left")
                        .select("subset", "key", "parity", F.coalesce("root", "key").alias("root")))
         split = placed.groupBy("subset").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
-        mixed = saved(placed.join(split.select("subset"), "subset"))
+        mixed = written(placed.join(split.select("subset"), "subset"))
         left = mixed.filter(F.col("parity") < int(SHORT)).select("subset", F.col("key").alias("a"), F.col("parity").alias("near_a"), F.col("root").alias("root_a"))
         right = mixed.select("subset", F.col("key").alias("b"), F.col("parity").alias("near_b"), F.col("root").alias("root_b"))
         differ = lambda bits: F.bit_count(F.col("near_a").bitwiseXOR(F.col("near_b")).bitwiseAND(F.lit(int(bits))))
