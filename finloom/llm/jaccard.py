@@ -21,7 +21,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from finloom.llm import text as T
@@ -74,6 +74,32 @@ def class_keys(owner: np.ndarray, hashes: np.ndarray, texts: int) -> tuple[np.nd
     return T.mix(total + sizes.astype(U64)).view(np.int64), sizes
 
 
+def long_sketches(owner: np.ndarray, hashes: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+    """Parity of each large set's elements in at least as many cells as it has elements, else nothing.
+
+    The number of cells is a power of two, so a sketch folds into one half as long.
+    """
+    begin = np.cumsum(sizes) - sizes
+    out = [np.zeros(0, np.int64)]
+    length = np.zeros(sizes.size + 1, np.int32)
+    for k in np.flatnonzero(sizes > 64 * SKETCH_WORDS):
+        bits = 1 << int(sizes[k] - 1).bit_length()
+        odd = np.bincount((hashes[begin[k]:begin[k] + sizes[k]] % U64(bits)).astype(np.int64), minlength=bits) & 1
+        out.append(np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64))
+        length[k + 1] = bits // 64
+    return pa.ListArray.from_arrays(pa.array(np.cumsum(length, dtype=np.int32)), pa.array(np.concatenate(out)))
+
+
+def sketch_distance(a: Column, b: Column) -> Column:
+    """Cells in which two long sketches differ, at most the elements that only one set has."""
+    def halved(x: Column) -> Column:
+        half = (F.size(x) / 2).cast("int")
+        return F.zip_with(F.slice(x, F.lit(1), half), F.slice(x, half + 1, half), lambda p, q: p.bitwiseXOR(q))
+
+    a, b = F.when(F.size(a) > F.size(b), halved(a)).otherwise(a), F.when(F.size(b) > F.size(a), halved(b)).otherwise(b)
+    return F.aggregate(F.zip_with(a, b, lambda p, q: F.bit_count(p.bitwiseXOR(q))), F.lit(0), lambda total, x: total + x)
+
+
 def _describe(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     bits = 64 * SKETCH_WORDS
     for batch in batches:
@@ -85,8 +111,8 @@ def _describe(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Recor
             sketch = np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64).reshape(texts, SKETCH_WORDS)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).slice(chunk.first, texts), pa.array(keys), pa.array(sizes.astype(np.int32)),
-                 *(pa.array(sketch[:, k].copy()) for k in range(SKETCH_WORDS))],
-                names=["id", "key", "n", *(f"s{k}" for k in range(SKETCH_WORDS))])
+                 *(pa.array(sketch[:, k].copy()) for k in range(SKETCH_WORDS)), long_sketches(owner, hashes, sizes)],
+                names=["id", "key", "n", *(f"s{k}" for k in range(SKETCH_WORDS)), "long_sketch"])
 
 
 def size_bands(largest: int, percent: int) -> np.ndarray:
@@ -304,9 +330,9 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     sketch = [f"s{k}" for k in range(SKETCH_WORDS)]
     texts = written(docs.mapInArrow(partial(_describe, size=size),
-                                  "id long, key long, n int, " + ", ".join(f"{s} long" for s in sketch)))
+                                  "id long, key long, n int, " + ", ".join(f"{s} long" for s in sketch) + ", long_sketch array<long>"))
     classes = written(texts.filter("n > 0").groupBy("key").agg(
-        F.min("id").alias("id"), F.first("n").alias("n"), *(F.first(s).alias(s) for s in sketch)))
+        F.min("id").alias("id"), F.first("n").alias("n"), *(F.first(s).alias(s) for s in [*sketch, "long_sketch"])))
     sizes = {r.n: r["count"] for r in classes.groupBy("n").count().toLocalIterator()}
     bands = allocate(sizes, percent)
     rows = sum(n * c for n, c in sizes.items()) * (2.2 if (bands.allowed == 2).any() else 0.5)
@@ -321,10 +347,16 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         b = classes.select(F.col("key").alias("b"), F.col("id").alias("id_b"), F.col("n").alias("n_b"), *(F.col(s).alias(f"{s}_b") for s in sketch))
         differ = sum((F.bit_count(F.col(f"{s}_a").bitwiseXOR(F.col(f"{s}_b"))) for s in sketch), F.lit(0))
         both = F.col("n_a") + F.col("n_b")
-        return written(pairs.distinct().join(a, "a").join(b, "b")
-                     .filter((100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-                             & ((100 + percent) * differ <= (100 - percent) * both))
-                     .select("a", "b", "id_a", "id_b"))
+        near = written(pairs.distinct().join(a, "a").join(b, "b")
+                       .filter((100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+                               & ((100 + percent) * differ <= (100 - percent) * both))
+                       .select("a", "b", "id_a", "id_b", both.alias("both")))
+        large = classes.filter(F.size("long_sketch") > 0)
+        a, b = (large.select(F.col("key").alias(x), F.col("long_sketch").alias(f"long_{x}")) for x in ("a", "b"))
+        known = F.col("long_a").isNotNull() & F.col("long_b").isNotNull()
+        apart = (100 + percent) * sketch_distance(F.col("long_a"), F.col("long_b")) > (100 - percent) * F.col("both")
+        return written(near.join(a, "a", "left").join(b, "b", "left").filter(~F.when(known, apart).otherwise(False))
+                       .select("a", "b", "id_a", "id_b"))
 
     def verified(pairs: DataFrame) -> DataFrame:
         needed = sized(written(pairs.select(F.col("id_a").alias("id"), F.col("a").alias("key"))
