@@ -65,6 +65,19 @@ def test_crowded_subsets_lose_no_link(spark, monkeypatch):
     assert {r.id: (r.n_shingles, r.group_id) for r in found} == groups_by_brute_force(texts)
 
 
+def test_large_sets_on_both_sides_of_a_sketch_length(spark):
+    """Sets around 1024 elements have sketches of two lengths; some pairs are just similar enough, some just not."""
+    draw = random.Random(3)
+    texts = []
+    for size in (500, 980, 1020, 2040):
+        words = [f"w{draw.randrange(10**6)}" for _ in range(size)]
+        longer = [f"w{draw.randrange(10**6)}" for _ in range(size // 4 + 10)]
+        texts += [" ".join(words + longer[:more]) for more in (0, 20, size // 4 - 3, size // 4 + 9)]
+        texts.append(" ".join(longer + words[:size // 3]))
+    found = jaccard.similar_groups(spark.createDataFrame([*enumerate(texts)], DOCS)).collect()
+    assert {r.id: (r.n_shingles, r.group_id) for r in found} == groups_by_brute_force(texts)
+
+
 @pytest.mark.parametrize("keep", ["smallest", "largest"])
 def test_exact_groups_keep_one_row_each(docs, keep):
     rows = exact_dedup.exact_groups(docs.union(docs.limit(3)).withColumn("keep_id", F.lit("clash")), keep=keep).collect()
