@@ -7,6 +7,8 @@ holding a large share of the rows is reduced before the shuffle. Money sums are
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -115,6 +117,19 @@ def active_account_entries(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
     return joined.select(*ledger.columns, *account_cols)
 
 
+def account_dormancy(ledger: DataFrame, accounts: DataFrame, as_of: date, days: int) -> DataFrame:
+    """ACTIVE accounts whose last ledger entry up to ``as_of`` is more than ``days`` days old.
+
+    Later entries are ignored; accounts without an earlier one are left out. The ledger is reduced
+    to one row per account before it meets the accounts.
+    """
+    last = (ledger.where(F.col("transaction_date") <= F.lit(as_of))
+            .groupBy("account_id").agg(F.max("transaction_date").alias("last_entry_date"))
+            .withColumn("days_since", F.date_diff(F.lit(as_of), F.col("last_entry_date")))
+            .where(F.col("days_since") > F.lit(days)))
+    return last.join(accounts.where(F.col("account_status") == F.lit("ACTIVE")), "account_id", "left_semi")
+
+
 def account_summary(ledger: DataFrame) -> DataFrame:
     """Per account: money out, money in, and the balance of its greatest entry_id with a balance."""
     order_if_present = F.when(F.col("balance").isNotNull(), F.col("entry_id"))

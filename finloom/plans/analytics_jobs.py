@@ -7,6 +7,8 @@ result DataFrame. The ``*_SQL`` constants state the same results in plain SQL ov
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from finloom.operators import analytics as A
@@ -149,6 +151,23 @@ WHERE a.account_status = 'ACTIVE'
 """
 
 
+def account_dormancy(spark: SparkSession, base_dir: str, as_of: date = date(2024, 12, 31),
+                     days: int = 30) -> DataFrame:
+    return A.account_dormancy(load(spark, base_dir, "ledger"), load(spark, base_dir, "accounts"),
+                              as_of, days)
+
+
+ACCOUNT_DORMANCY_SQL = """
+SELECT account_id, max(transaction_date) AS last_entry_date,
+       CAST(DATE '2024-12-31' - max(transaction_date) AS INTEGER) AS days_since
+FROM ledger
+WHERE transaction_date <= DATE '2024-12-31'
+  AND account_id IN (SELECT account_id FROM accounts WHERE account_status = 'ACTIVE')
+GROUP BY account_id
+HAVING DATE '2024-12-31' - max(transaction_date) > 30
+"""
+
+
 def account_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.account_summary(load(spark, base_dir, "ledger"))
 

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
+from finloom.operators import analytics as A
 from finloom.plans import analytics_jobs as J
 from tests.compare import assert_same
 from tests.conftest import duck_for
@@ -23,6 +26,7 @@ CASES = [
     (J.account_stats, J.ACCOUNT_STATS_SQL),
     (J.ledger_totals, J.LEDGER_TOTALS_SQL),
     (J.active_account_entries, J.ACTIVE_ACCOUNT_ENTRIES_SQL),
+    (J.account_dormancy, J.ACCOUNT_DORMANCY_SQL),
     (J.account_summary, J.ACCOUNT_SUMMARY_SQL),
     (J.high_value_entries, J.HIGH_VALUE_ENTRIES_SQL),
     (J.running_balance, J.RUNNING_BALANCE_SQL),
@@ -65,6 +69,18 @@ def test_statement_summary(spark, request, folder):
             assert (row.account_no, row.last_balance) in admissible
 
 
+def test_account_dormancy_counts_days_to_the_given_date(spark):
+    ledger = spark.createDataFrame(
+        [("old", date(2024, 1, 1)), ("old", date(2024, 1, 1)), ("old", date(2024, 3, 1)),
+         ("edge", date(2024, 1, 11)), ("closed", date(2024, 1, 1)), ("later", date(2024, 3, 1))],
+        "account_id string, transaction_date date")
+    accounts = spark.createDataFrame(
+        [("old", "ACTIVE"), ("edge", "ACTIVE"), ("closed", "CLOSED"), ("later", "ACTIVE"), ("none", "ACTIVE")],
+        "account_id string, account_status string")
+    found = A.account_dormancy(ledger, accounts, date(2024, 1, 31), 20).collect()
+    assert [tuple(r) for r in found] == [("old", date(2024, 1, 1), 30)]
+
+
 def test_pct_change_brute_force(spark):
     rows = [("A", "2024-01-02", "10"), ("A", "2024-1-3", "11"), ("A", "2024-01-04", "n/a"),
             ("A", "2024-01-05", "12"), ("A", "2024-01-05", "12"), ("A", "05/01/2024", "9"),
