@@ -1,10 +1,9 @@
 """Find benchmark passages in documents, also when some words were changed.
 
-A random walk turns a word sequence into a longer one in which few edits change few places: at every step
-the current word is written down, and a random bit that depends on the step and the word says whether to
-move on. Sequences that are close then agree in most places, so a few sampled places make a hash under which
-they often meet; this is repeated with other walks. Every window of every document is walked through; most
-windows drop out at their first sampled place. What meets is verified by its exact edit distance in words.
+An item that may have ``n`` words edited is cut into ``n + 1`` pieces: every edit touches one piece at most, so any
+copy holds at least one piece as it is, and no copy is missed. Documents are searched for the pieces of all items at
+once, word by word; most places drop out at their first or second word. Around each piece found, the item is verified
+by its exact edit distance in words.
 """
 
 from __future__ import annotations
@@ -23,19 +22,17 @@ from pyspark.sql.types import StructType
 from finloom.llm import text as T
 
 U64 = np.uint64
-WALKS = 8
-PLACES = 4
 MIN_WORDS = 8
+PIECE = 8  # words of a piece that are searched for, at most
 SHORT_BITS = 20
 ITEMS = 20_000  # searched for in one pass over the documents
 
 
-class Table(NamedTuple):
-    """Hashes of all windows of one size of the items, for one walk."""
+class Pieces(NamedTuple):
+    """All pieces of one number of words, by hash."""
 
-    places: tuple[int, ...]
+    known: np.ndarray  # whether any piece of at least so many words begins with a hash of these first bits
     keys: np.ndarray
-    known: np.ndarray  # whether any key has these first bits
     item: np.ndarray
     offset: np.ndarray
 
@@ -43,9 +40,7 @@ class Table(NamedTuple):
 class Index(NamedTuple):
     ids: list
     items: list[np.ndarray]
-    tables: list[list[Table]]  # by walk, then window size
-    starts: np.ndarray  # which words may begin a window, by their first bits
-    pairs: list[np.ndarray]  # by walk: which words may stand at the first two places, by a short hash of both
+    pieces: list[Pieces]  # of one word, two words and so on
     percent: int
 
 
@@ -55,15 +50,12 @@ def word_hashes(chunk: T.Chunk) -> tuple[np.ndarray, np.ndarray]:
     return T.hash_words(chunk.data, words.start, words.end, lower=True), words.text
 
 
-def advance(at: np.ndarray, words: np.ndarray, walk: int, begin: int, end: int) -> np.ndarray:
-    """Take the steps from ``begin`` to ``end`` of a walk; each reads another bit of the word it stands on."""
-    for step in range(begin, end):
-        at = at + (words[at] >> U64((step * (2 * walk + 1) + 7 * walk) % 64) & U64(1)).view(np.int64)
-    return at
+def first_bits(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> U64(64 - SHORT_BITS)).view(np.int64)
 
 
-def short_hash(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return ((first * U64(0x9E3779B97F4A7C15) ^ second) * U64(0xD6E8FEB86659FD93) >> U64(64 - SHORT_BITS)).view(np.int64)
+def edits_allowed(size: int, percent: int) -> int:
+    return size * (100 - percent) // 100
 
 
 def build_index(rows: list[tuple[object, str]], percent: int) -> Index:
@@ -75,41 +67,44 @@ def build_index(rows: list[tuple[object, str]], percent: int) -> Index:
             if part.size >= MIN_WORDS:
                 ids.append(name)
                 items.append(part)
-    by_size = defaultdict(list)
-    for k, item in enumerate(items):
-        by_size[1 << (item.size.bit_length() - 1)].append(k)
-    tables, pairs, starts = [], [], np.zeros(1 << SHORT_BITS, bool)
-    for walk in range(WALKS if items else 0):
-        draw = np.random.default_rng(walk)
-        second, allowed, of_walk = 1 + walk % 2, np.zeros(1 << SHORT_BITS, bool), []
-        for size, members in sorted(by_size.items()):
-            rest = np.array_split(np.arange(4, max(size * 3 // 2, 4 + PLACES)), PLACES - 2)
-            places = (0, second, *(int(draw.choice(part)) for part in rest))
-            keys, names, offsets = [], [], []
-            for k in members:
-                item = items[k]
-                padded = np.r_[item, np.zeros(places[-1] + 1, U64)]
-                start = np.arange(item.size - size + 1)
-                starts[(padded[start] >> U64(64 - SHORT_BITS)).view(np.int64)] = True
-                at, key, before = start, padded[start], 0
-                for place in places[1:]:
-                    at = advance(at, padded, walk, before, place)
-                    before = place
-                    if place == second:
-                        allowed[short_hash(padded[start], padded[at])] = True
-                    key = T.mix(key + padded[at])
-                inside = at < item.size
-                keys.append(key[inside])
-                offsets.append(start[inside])
-                names.append(np.full(int(inside.sum()), k))
-            keys, names, offsets = (np.concatenate(x) for x in (keys, names, offsets))
-            order = np.argsort(keys)
-            known = np.zeros(1 << SHORT_BITS, bool)
-            known[(keys >> U64(64 - SHORT_BITS)).view(np.int64)] = True
-            of_walk.append(Table(places, keys[order], known, names[order], offsets[order]))
-        tables.append(of_walk)
-        pairs.append(allowed)
-    return Index(ids, items, tables, starts, pairs, percent)
+    item, offset, length = [], [], []
+    for k, words in enumerate(items):
+        parts = edits_allowed(words.size, percent) + 1
+        bounds = np.arange(parts + 1) * words.size // parts
+        item.append(np.full(parts, k))
+        offset.append(bounds[:-1])
+        length.append(np.minimum(np.diff(bounds), PIECE))
+    if not items:
+        return Index(ids, items, [], percent)
+    item, offset, length = (np.concatenate(x) for x in (item, offset, length))
+    joined = np.concatenate(items)
+    at = (np.cumsum([words.size for words in items]) - [words.size for words in items])[item] + offset
+    pieces, key = [], joined[at]
+    for size in range(1, int(length.max()) + 1):
+        known = np.zeros(1 << SHORT_BITS, bool)
+        known[first_bits(key)] = True
+        whole = np.flatnonzero(length == size)
+        whole = whole[np.argsort(key[whole])]
+        pieces.append(Pieces(known, key[whole], item[whole], offset[whole]))
+        longer = length > size
+        item, offset, length, at, key = (x[longer] for x in (item, offset, length, at, key))
+        key = T.mix(key + joined[at + size])
+    return Index(ids, items, pieces, percent)
+
+
+def find_pieces(hashes: np.ndarray, index: Index) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where pieces of items begin in ``hashes``, of which item each is, and its offset there."""
+    padded = np.r_[hashes, np.zeros(PIECE, U64)]
+    at, key, found = np.arange(hashes.size), hashes, []
+    for size, pieces in enumerate(index.pieces, 1):
+        likely = np.flatnonzero(pieces.known[first_bits(key)])
+        at, key = at[likely], key[likely]
+        low = np.searchsorted(pieces.keys, key, side="left")
+        count = np.searchsorted(pieces.keys, key, side="right") - low
+        entry = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
+        found.append((np.repeat(at, count), pieces.item[entry], pieces.offset[entry]))
+        key = T.mix(key + padded[at + size])
+    return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
 def nearest(item: dict[int, int], size: int, words: list[int]) -> tuple[int, int]:
@@ -142,47 +137,21 @@ def _search(batches: Iterator[pa.RecordBatch], index: Index) -> Iterator[pa.Reco
             places[word] |= 1 << k
         places_of.append(dict(places))
     sizes = np.array([item.size for item in index.items])
-    reach = max((table.places[-1] for tables in index.tables for table in tables), default=0) + 1
     for batch in batches:
         for chunk in T.chunks(batch.column(1)):
             hashes, owner = word_hashes(chunk)
-            padded = np.r_[hashes, np.zeros(reach, U64)]
-            found = []
-            begins = np.flatnonzero(index.starts[(hashes >> U64(64 - SHORT_BITS)).view(np.int64)])
-            begun = hashes[begins]
-            for walk, tables in enumerate(index.tables):
-                second = tables[0].places[1]
-                at = advance(begins, padded, walk, 0, second)
-                some = np.flatnonzero(index.pairs[walk][short_hash(begun, padded[at])])
-                here, at, key = begins[some], at[some], T.mix(begun[some] + padded[at[some]])
-                for table in tables:
-                    now, before = at, second
-                    of_all = key
-                    for place in table.places[2:]:
-                        now = advance(now, padded, walk, before, place)
-                        of_all, before = T.mix(of_all + padded[now]), place
-                    likely = np.flatnonzero(table.known[(of_all >> U64(64 - SHORT_BITS)).view(np.int64)])
-                    of_all = of_all[likely]
-                    low = np.searchsorted(table.keys, of_all, side="left")
-                    hit = np.flatnonzero((low < table.keys.size) & (table.keys[np.minimum(low, table.keys.size - 1)] == of_all))
-                    low, high = low[hit], np.searchsorted(table.keys, of_all[hit], side="right")
-                    count = high - low
-                    entry = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
-                    place = np.repeat(here[likely[hit]], count)
-                    found.append(np.stack([owner[place], table.item[entry], place - table.offset[entry]], 1))
             rows = {}
-            if found:
-                found = np.concatenate(found)
+            if index.items and hashes.size:
+                at, item, offset = find_pieces(hashes, index)
                 first_word = np.searchsorted(owner, np.arange(chunk.last - chunk.first + 1))
-                slack = sizes[found[:, 1]] * (100 - index.percent) // 100 + 1
-                found[:, 2] = found[:, 2] // slack
+                found = np.stack([owner[at], item, (at - offset) // (edits_allowed(sizes[item], index.percent) + 1)], 1)
                 for text, k, stretch in np.unique(found, axis=0).tolist():
                     size = int(sizes[k])
-                    most, slack = size * (100 - index.percent) // 100, size * (100 - index.percent) // 100 + 1
-                    if rows.get((text, k), (most,))[0] == 0:
+                    most = edits_allowed(size, index.percent)
+                    if rows.get((text, k), (size,))[0] == 0:
                         continue
-                    begin = max(first_word[text], (stretch - 1) * slack)
-                    end = min(first_word[text + 1], (stretch + 2) * slack + size)
+                    begin = max(first_word[text], (stretch - 1) * (most + 1))
+                    end = min(first_word[text + 1], (stretch + 2) * (most + 1) + size)
                     words = hashes[begin:end].tolist()
                     if sum(map(places_of[k].__contains__, words)) < size - most:
                         continue

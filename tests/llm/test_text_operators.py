@@ -147,6 +147,21 @@ def test_edited_passages_are_found(spark):
     assert pairs <= {(k, k) for k in range(50)} and len(pairs) >= 48
 
 
+def test_no_passage_with_a_fifth_of_its_words_edited_is_missed(spark):
+    """Words are changed, left out and put in, the first word always among them."""
+    draw = random.Random(6)
+    words = [f"v{k}" for k in range(3000)]
+    items = [" ".join(draw.choices(words, k=size)) for size in (10, 15, 16, 17, 18, 31, 32, 33, 60) for _ in range(30)]
+    rows = []
+    for k, item in enumerate(items):
+        some = item.split()
+        for at in (0, *draw.sample(range(1, len(some)), len(some) // 5 - 1)):
+            some[at] = draw.choice(["changed", "", f"{some[at]} more"])
+        rows.append((k, " ".join([*draw.choices(words, k=70), *some, *draw.choices(words, k=50)])))
+    found = decontaminate.find_passages(spark.createDataFrame(rows, DOCS), spark.createDataFrame([*enumerate(items)], "item_id long, text string"))
+    assert sorted((r.id, r.item_id) for r in found.collect()) == [(k, k) for k in range(len(items))]
+
+
 def test_archives_round_trip(spark, tmp_path):
     big = "<p>é</p>" * 200
     pages = spark.createDataFrame([(1, "http://a/ b", big), (2, None, big), (3, "u", "short"), (4, "u", "short"), (5, "u", None)], "page_id long, url string, html string")
