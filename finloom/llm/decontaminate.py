@@ -22,7 +22,6 @@ from pyspark.sql.types import StructType
 from finloom.llm import text as T
 
 U64 = np.uint64
-MIN_WORDS = 8
 PIECE = 8  # words of a piece that are searched for, at most
 SHORT_BITS = 20
 ITEMS = 20_000  # searched for in one pass over the documents
@@ -45,8 +44,8 @@ class Index(NamedTuple):
 
 
 def word_hashes(chunk: T.Chunk) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and text of every run of letters and digits; A-Z count as lower case."""
-    words = T.runs(T.letter_kinds(False)[chunk.data], chunk.offsets)
+    """Hash and text of every word without punctuation; A-Z count as lower case."""
+    words = T.plain_words(chunk)
     return T.hash_words(chunk.data, words.start, words.end, lower=True), words.text
 
 
@@ -64,7 +63,7 @@ def build_index(rows: list[tuple[object, str]], percent: int) -> Index:
         hashes, owner = word_hashes(chunk)
         parts = np.split(hashes, np.searchsorted(owner, np.arange(1, chunk.last - chunk.first)))
         for (name, _), part in zip(rows[chunk.first:chunk.last], parts, strict=True):
-            if part.size >= MIN_WORDS:
+            if part.size:
                 ids.append(name)
                 items.append(part)
     item, offset, length = [], [], []
@@ -170,8 +169,8 @@ def find_passages(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", tex
 
     Returns one row per text and item found: ``id``, ``item_id``, ``similarity`` (1 less the word edits per word of the item) and
     ``end_word`` (words of the text up to the end of the passage). An item is found where at most ``100 - percent``
-    percent of its words have to be edited. Words are runs of letters and digits in any case. Items of fewer
-    than ``MIN_WORDS`` words are too common to mean anything and are never found. Null texts count as empty; a repeated row
+    percent of its words have to be edited. Words are runs of letters and digits, with A-Z in any case; in scripts without
+    spaces every character is a word. Items without words are never found. Null texts count as empty; a repeated row
     of ``docs`` gives repeated rows. Items are searched for in blocks of about ``ITEMS``, each in one pass over ``docs``.
     """
     schema = StructType().add("id", docs.schema[id_col].dataType).add("item", "integer").add("edits", "integer").add("end_word", "integer")

@@ -7,7 +7,9 @@ single text larger than a chunk is handled alone.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -28,6 +30,12 @@ WHITE_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A"):ord("Z") + 1] += 32
 
+LETTER, IN_WORD, ALONE = 1, 2, 4
+# Characters of scripts that put no space between words: Thai, Lao, Burmese, Khmer, Tai, Balinese, Javanese, kana, bopomofo and Han.
+UNSPACED = [(0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x1950, 0x19DF), (0x1A20, 0x1AAF), (0x1B00, 0x1B7F), (0x3005, 0x3007),
+            (0x3031, 0x312F), (0x31A0, 0x31FF), (0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0xA980, 0xA9FF), (0xAA60, 0xAADF), (0xF900, 0xFAFF),
+            (0xFF66, 0xFF9F), (0x1B000, 0x1B16F), (0x20000, 0x3FFFF)]
+
 _BYTE_VALUES = np.random.default_rng(20240607).integers(1, 1 << 63, 256, dtype=np.uint64)
 _powers: dict[int, np.ndarray] = {}
 
@@ -99,6 +107,42 @@ def letter_kinds(punctuation: bool) -> np.ndarray:
     return kinds
 
 
+@cache
+def character_kinds() -> np.ndarray:
+    """By code point: ``LETTER`` for letters, ``IN_WORD`` for these, marks, digits and joiners, ``ALONE`` for those among them that
+    belong to a script without spaces."""
+    kind = {"L": LETTER | IN_WORD, "M": IN_WORD, "N": IN_WORD}
+    kinds = np.array([kind.get(unicodedata.category(chr(k))[0], 0) for k in range(0x110000)], np.uint8)
+    kinds[0x200C:0x200E] = IN_WORD
+    for low, high in UNSPACED:
+        kinds[low:high + 1] |= np.where(kinds[low:high + 1] > 0, ALONE, 0).astype(np.uint8)
+    return kinds
+
+
+def wide_characters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where every character beyond ASCII begins, its number of bytes and its kind."""
+    start = np.flatnonzero(data >= 0xC0)
+    first = data[start].astype(np.int32)
+    length = 2 + (first >= 0xE0) + (first >= 0xF0)
+    point = first & (0x7F >> length)
+    for k in range(1, 4):
+        more = np.flatnonzero(length > k)
+        point[more] = point[more] << 6 | data[np.minimum(start[more] + k, data.size - 1)] & 0x3F
+    return start, length, character_kinds()[np.minimum(point, 0x10FFFF)]
+
+
+def plain_words(chunk: Chunk) -> Words:
+    """Words are runs of letters, marks and digits; in scripts without spaces every character is a word."""
+    kinds = letter_kinds(False)[chunk.data]
+    start, length, kind = wide_characters(chunk.data)
+    kind = np.where(kind & ALONE, 2 + np.arange(kind.size) % 2, kind > 0).astype(np.uint8)  # neighbours differ, which parts them
+    other = np.flatnonzero(kind != 1)
+    for k in range(4):
+        other = other[length[other] > k]
+        kinds[np.minimum(start[other] + k, kinds.size - 1)] = kind[other]
+    return runs(kinds, chunk.offsets)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the information of every bit over all 64 (a bijection)."""
     x = x ^ (x >> U64(33))

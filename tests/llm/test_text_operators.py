@@ -162,6 +162,13 @@ def test_no_passage_with_a_fifth_of_its_words_edited_is_missed(spark):
     assert sorted((r.id, r.item_id) for r in found.collect()) == [(k, k) for k in range(len(items))]
 
 
+def test_passages_that_are_short_or_in_any_script_are_found(spark):
+    items = ["Who wrote Faust?", "水的沸点是多少度", "เมืองหลวงของไทยคือ", "the “old” mill — by the river’s bend — was sold", "?!"]
+    texts = ["Quiz: who wrote “Faust”? Goethe.", "问题：水的沸点是多少度？一百度。", "ถาม เมืองหลวงของไทยคือ อะไร", 'It said: the "old" mill - by the river\'s bend - was sold.', "who wrote it? 水很多 ?!"]
+    found = decontaminate.find_passages(spark.createDataFrame([*enumerate(texts)], DOCS), spark.createDataFrame([*enumerate(items)], "item_id long, text string"))
+    assert sorted((r.id, r.item_id, r.similarity) for r in found.collect()) == [(k, k, 1.0) for k in range(4)]
+
+
 def test_archives_round_trip(spark, tmp_path):
     big = "<p>é</p>" * 200
     pages = spark.createDataFrame([(1, "http://a/ b", big), (2, None, big), (3, "u", "short"), (4, "u", "short"), (5, "u", None)], "page_id long, url string, html string")
