@@ -113,6 +113,17 @@ def test_licence_texts_match_in_any_spelling(spark):
     assert {r.id: r.licence for r in found} == {1: "MIT", 2: None, 3: None, 4: None, 5: "MIT"}
 
 
+def test_licence_notices_end_where_the_licence_begins(spark):
+    rows, names = [], ["MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause"]
+    for name in names:
+        title, _, terms = (licences.KNOWN / f"{name}.txt").read_text().split("\n\n", 2)
+        for head in (f"{title} Copyright (c) 2020 X ", f"{title}\n\nCopyright 2019 X\nCopyright 2020 Y, Inc. and\nothers\n\n", f"(c) 2020 X\n\n{title}\n\n",
+                     f"{title}\n\nTool 2, Copyright (c) 2020 X. All rights reserved.\n\n"):
+            rows += [(len(rows), head + terms), (len(rows) + 1, head + " ".join(terms.split()))]
+    found = licences.scan_licences(spark.createDataFrame(rows, DOCS), licences.known_licences(spark)).collect()
+    assert [r.licence for r in sorted(found, key=lambda r: r.id)] == [name for name in names for _ in range(8)]
+
+
 def test_quality_and_language_on_held_out_rows(spark):
     draw = random.Random(3)
     good, noise = (lambda: " ".join(draw.choice("the cat sat on a mat".split()) for _ in range(30))), (lambda: " ".join(draw.choice("the cat".split()) + "!!" for _ in range(30)))
