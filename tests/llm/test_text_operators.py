@@ -113,6 +113,15 @@ def test_licence_texts_match_in_any_spelling(spark):
     assert {r.id: r.licence for r in found} == {1: "MIT", 2: None, 3: None, 4: None, 5: "MIT"}
 
 
+def test_long_licences_match_with_any_line_breaks(spark):
+    names = ["Apache-2.0", "Artistic-1.0-Perl", "CC0-1.0", "GFDL-1.3", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-1.1", "MPL-2.0"]
+    texts = [(licences.KNOWN / f"{name}.txt").read_text() for name in names]
+    forms = [lambda t: t, lambda t: " ".join(t.split()), lambda t: "\n".join(" ".join(p.split()) for p in re.split(r"\n\s*\n", t)), lambda t: t + " and more"]
+    rows = [(len(names) * k + n, form(text)) for k, form in enumerate(forms) for n, text in enumerate(texts)]
+    found = licences.scan_licences(spark.createDataFrame(rows, DOCS), licences.known_licences(spark)).collect()
+    assert [r.licence for r in sorted(found, key=lambda r: r.id)] == names * 3 + [None] * len(names)
+
+
 def test_licence_notices_end_where_the_licence_begins(spark):
     rows, names = [], ["MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause"]
     for name in names:
