@@ -19,16 +19,21 @@ from pyspark.sql.types import StructType
 
 # Elements whose content is never text of the page.
 HIDDEN = "script|style|title|noscript|template|textarea|select|button|iframe|svg|object|canvas"
-TOKEN = re.compile(rf"<!--.*?(?:-->|\Z)|<({HIDDEN})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9]*)([^>]*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)|[^<]+|<", re.S | re.I)
+TOKEN = re.compile(rf"<!--.*?(?:-->|\Z)|<svg(?:\s[^>]*)?/>|<({HIDDEN})(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][^\s/>]*)([^>]*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)|[^<]+|<", re.S | re.I)
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark meta link q s samp small span strike "
                    "strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr p li dt dd tr td th option".split())
 BOILERPLATE = frozenset("nav header footer aside form menu dialog fieldset".split())
 CONTENT = frozenset("article main".split())
+UNMARKED = CONTENT | {"html", "body"}  # their classes tell about the page, not about their text
 # Words in a class, id or role that mark boilerplate.
 MARKS = re.compile(
     r"(?:^|[^a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|header|login|menu|modal|nav\w*|newsletter|notice|pager|"
     r"pagination|popup|promo\w*|related|repl(?:y|ies)|search|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[^a-z])")
+# Containers whose articles are not those of the page.
+OTHERS = frozenset("nav footer aside".split())
+OTHERS_MARKS = re.compile(r"(?:^|[^a-z])(?:comments?|disqus|related|repl(?:y|ies))(?:$|[^a-z])")
+NEVER = -1000.0
 NAMED = re.compile(r"""(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 
 FOLLOWS, SHARES = 1.0, 0.5
@@ -84,10 +89,14 @@ def blocks_of(html: str) -> list[tuple[str, float, int]]:
         else:
             evidence = stack[-1][2]
             named = " ".join(NAMED.findall(token[4])).lower() if token[4] else ""
-            if name in BOILERPLATE or named and MARKS.search(named):
+            if name in OTHERS or named and name not in UNMARKED and OTHERS_MARKS.search(named):
+                evidence = NEVER
+            elif evidence == NEVER:
+                pass
+            elif name in BOILERPLATE or named and name not in UNMARKED and MARKS.search(named):
                 evidence = min(evidence, 0.0) - 20
             elif name in CONTENT:
-                evidence += 6
+                evidence = max(evidence, 0.0) + 6
             containers += 1
             stack.append((name, containers, evidence))
     close()

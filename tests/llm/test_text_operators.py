@@ -209,6 +209,15 @@ def test_main_text_leaves_boilerplate_out():
     assert main_text.main_text("") == ""
 
 
+def test_main_text_keeps_articles_of_marked_pages():
+    text = "The first paragraph of an article about rivers and the towns beside them."
+    for page in (f"<body class='single has-sidebar'><article class='no-sidebar'><p>{text}</article>", f"<div class='widget'><article><p>{text}</article></div>",
+                 f"<main id=search><button-group><p>{text}</p></button-group></main>", f"<article><svg/><svg class=x /><p>{text}<select-menu></select-menu></article>"):
+        assert main_text.main_text(page) == text
+    assert main_text.main_text(f"<article><p>{text}</article><div id=comments><article class=comment><p>I liked this one very much indeed.</article></div>") == text
+    assert main_text.main_text(f"<article><p>{text}<svg><text>Axis</text></svg><button>Send</button></article>") == text
+
+
 def test_minimum_cut_matches_brute_force():
     draw = random.Random(5)
     for _ in range(60):
