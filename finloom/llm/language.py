@@ -26,9 +26,9 @@ OTHER_SCRIPT = -8.0
 CHUNK_BYTES = 6 << 20
 UNKNOWN = "und"
 
-# First bytes of UTF-8 letters, by script.
+# First bytes of UTF-8 letters, by script. A word with letters of several scripts counts for the last of them.
 SCRIPTS = {
-    "latin": [(0x41, 0x5A), (0x61, 0x7A), (0xC3, 0xC9)], "greek": [(0xCE, 0xCF)], "cyrillic": [(0xD0, 0xD4)],
+    "other": [(0xC0, 0xFF)], "latin": [(0x41, 0x5A), (0x61, 0x7A), (0xC2, 0xC9)], "greek": [(0xCE, 0xCF)], "cyrillic": [(0xD0, 0xD4)],
     "hebrew": [(0xD6, 0xD7)], "arabic": [(0xD8, 0xDD)], "indic": [(0xE0, 0xE0)], "south-east asian": [(0xE1, 0xE1)],
     "kana": [(0xE3, 0xE3)], "han": [(0xE4, 0xE9)], "hangul": [(0xEA, 0xED)],
 }
@@ -52,7 +52,10 @@ def word_features(chunk: T.Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     if not words.start.size:
         none = np.zeros(0, np.int64)
         return none, none, np.zeros((0, 3), np.int64)
-    script = np.maximum.reduceat(SCRIPT[chunk.data], words.start)
+    script = SCRIPT[chunk.data]
+    start, _, kind = T.wide_characters(chunk.data)
+    script[start[kind & T.LETTER == 0]] = 0
+    script = np.maximum.reduceat(script, words.start)
     lettered = script > 0
     start, end, owner = (x[lettered] for x in words)
     parts = ((start, end), (start, np.minimum(start + 3, end)), (np.maximum(end - 3, start), end))

@@ -151,6 +151,14 @@ def test_quality_and_language_on_held_out_rows(spark):
     assert all(found[k].lang == "und" and found[k].share == 0 for k in (2, 3, 4))
 
 
+def test_letters_of_any_script_have_a_language(spark):
+    words = {"dv": "ދިވެހި ރާއްޖެ", "nqo": "ߒߞߏ ߞߊ߲", "zgh": "ⵜⴰⵎⴰⵣⵉⵖⵜ ⴰⵡⴰⵍ", "ff": "𞤀𞤣𞤤𞤢𞤥 𞤆𞤵𞤤𞤢𞤪", "en": "ｆｕｌｌ ｗｉｄｔｈ", "hy": "տուն մեծ"}
+    known = spark.createDataFrame([(k, f"{text} " * 9, lang) for k, (lang, text) in enumerate(words.items())], DOCS + ", lang string")
+    others = spark.createDataFrame([(9, "“—” … 。 😀 １２ 12")], DOCS)
+    found = language.label_languages(known.select("doc_id", "text").union(others), language.train(known)).collect()
+    assert {r.id: r.lang for r in found} == {**dict(enumerate(words)), 9: "und"}
+
+
 def test_edited_passages_are_found(spark):
     draw = random.Random(4)
     words = [f"v{k}" for k in range(3000)]
