@@ -33,11 +33,12 @@ def merge_runs(digests: DataFrame, keep: str) -> DataFrame:
     runs = shuffle_partitions(digests.sparkSession)
     merged = digests.select("digest", "proof", F.struct("id", "row").alias("best"), F.lit(1).cast("long").alias("total"),
                             F.pmod(F.xxhash64("row"), F.lit(runs)).alias("run"))
-    while runs > 1:
+    while True:
         runs = -(-runs // FAN_IN)
         merged = (merged.withColumn("run", F.floor(F.col("run") / FAN_IN))
                   .groupBy("run", "digest", "proof").agg(best("best").alias("best"), F.sum("total").alias("total")))
-    return merged.drop("run")
+        if runs == 1:
+            return merged.drop("run")
 
 
 def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: str = "smallest") -> DataFrame:

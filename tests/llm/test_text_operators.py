@@ -93,6 +93,18 @@ def test_exact_groups_keep_one_row_each(docs, keep):
     assert exact_dedup.drop_copies(docs.union(docs), keep=keep).count() == len(ids)
 
 
+def test_exact_groups_with_one_shuffle_partition(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 1)
+    try:
+        docs = spark.createDataFrame([(1, "a"), (2, "A"), (3, "a"), (4, "b")], DOCS)
+        found = exact_dedup.exact_groups(docs).collect()
+        assert sorted((r.id, r.keep_id, r.group_size, r.kept) for r in found) == [(1, 1, 3, True), (2, 1, 3, False), (3, 1, 3, False), (4, 4, 1, True)]
+        assert sorted(r.doc_id for r in exact_dedup.drop_copies(docs).collect()) == [1, 4]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def test_mixture_meets_its_targets(spark):
     rows = [(k, None if k % 5 == 4 else f"s{k % 5}", 10 + k % 7) for k in range(4000)]
     plan = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, source string, size int"), F.col("size"), weights=[3, 1, 2], share=1.5)
