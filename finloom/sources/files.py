@@ -22,9 +22,13 @@ SUFFIX_FORMATS = {
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None,
-             infer_types: bool = False) -> DataFrame:
-    """Header CSV; all cells text unless a schema is given or type inference is asked for."""
-    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+             infer_types: bool = False, multi_line: bool = True) -> DataFrame:
+    """Header CSV; all cells text unless a schema is given or type inference is asked for.
+
+    Quoted cells may hold line breaks, so one task reads a whole file. Where none does, ``multi_line=False``
+    lets large files be split over tasks.
+    """
+    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line)
     if schema is not None:
         reader = reader.schema(schema)
     elif infer_types:
@@ -75,24 +79,28 @@ def format_of(path: str, allowed: Sequence[str] | None = None) -> str:
 
 
 def read_auto(spark: SparkSession, path: str, allowed: Sequence[str] | None = None,
-              schema: StructType | None = None) -> DataFrame:
-    """Read by path suffix (``.json``, ``.parquet``, ``.orc``, ``.csv``), refusing anything else."""
+              schema: StructType | None = None, multi_line: bool = True) -> DataFrame:
+    """Read by path suffix (``.json``, ``.parquet``, ``.orc``, ``.csv``), refusing anything else.
+
+    ``multi_line`` is that of ``read_csv``.
+    """
     fmt = format_of(path, allowed)
     if fmt == "json":
         return read_json(spark, path, schema)
     if fmt == "csv":
-        return read_csv(spark, path, schema)
+        return read_csv(spark, path, schema, multi_line=multi_line)
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.format(fmt).load(path)
 
 
-def read_table(spark: SparkSession, name: str, fallback_csv: str | None = None) -> DataFrame:
-    """A catalog table by name, or a header CSV file when the table is not defined."""
+def read_table(spark: SparkSession, name: str, fallback_csv: str | None = None,
+               multi_line: bool = True) -> DataFrame:
+    """A catalog table by name, or a header CSV file (see ``read_csv``) when the table is not defined."""
     if spark.catalog.tableExists(name):
         return spark.table(name)
     if fallback_csv is None:
         raise ValueError(f"Table {name!r} does not exist and no fallback file was given")
-    return read_csv(spark, fallback_csv, infer_types=True)
+    return read_csv(spark, fallback_csv, infer_types=True, multi_line=multi_line)
 
 
 def union_batches(frames: Sequence[DataFrame]) -> DataFrame:

@@ -106,3 +106,16 @@ def test_csv_keeps_outer_spaces_and_line_breaks(spark, tmp_path):
     rows = [(" a ", "one\ntwo"), ("b", 'say "x", y')]
     files.write_csv(spark.createDataFrame(rows, "k string, v string"), str(tmp_path / "out"))
     assert sorted(map(tuple, files.read_csv(spark, str(tmp_path / "out")).collect())) == sorted(rows)
+
+
+def test_csv_without_line_breaks_in_cells_is_split(spark, tmp_path):
+    path = tmp_path / "rows.csv"
+    path.write_text("a,b\n" + "".join(f"{k},x{k}\n" for k in range(20_000)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "32k")
+    try:
+        for df in (files.read_csv(spark, str(path), multi_line=False), files.read_auto(spark, str(path), multi_line=False),
+                   files.read_table(spark, "no_such_table_here", fallback_csv=str(path), multi_line=False)):
+            assert df.rdd.getNumPartitions() > 1 and df.distinct().count() == 20_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
