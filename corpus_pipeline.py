@@ -16,13 +16,18 @@ from finloom.llm.frames import saved, sized
 from finloom.llm.jobs import table, word_count
 from finloom.session import job_path
 
-# Documents are told apart by id and text, so a repeated id never decides about another text.
-ROW = F.xxhash64("doc_id", "text")
 
+def marked(docs: DataFrame) -> DataFrame:
+    """``docs`` as ``mark`` and ``text``. The mark tells documents apart by id and text, so a repeated id never decides
+    about another text."""
+    return docs.select(F.xxhash64("doc_id", "text").alias("mark"), "text")
 
-def without(docs: DataFrame, rows: DataFrame) -> DataFrame:
-    """``docs`` but those whose ``ROW`` is the ``row`` of a row in ``rows``."""
-    return docs.join(sized(saved(rows.select("row").distinct())), ROW == F.col("row"), "left_anti")
+
+def without(docs: DataFrame, marks: DataFrame) -> DataFrame:
+    """``docs`` but those whose mark is an ``id`` in ``marks``."""
+    gone = sized(saved(marks.select(F.col("id").alias("gone")).distinct()))
+    rows = docs.select(F.struct("*").alias("doc"), F.xxhash64("doc_id", "text").alias("mark"))
+    return rows.join(gone, F.col("mark") == F.col("gone"), "left_anti").select("doc.*")
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -38,15 +43,14 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group linked by similar shingles."""
-    groups = jaccard.similar_groups(docs.select(ROW.alias("row"), "text"), id_col="row")
-    return without(docs, groups.filter("id <> group_id").withColumnRenamed("id", "row"))
+    """Keep one document of each group linked by similar shingles: that with the smallest hash of id and text."""
+    groups = jaccard.similar_groups(marked(docs), id_col="mark")
+    return without(docs, groups.filter("id <> group_id"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    found = decontaminate.find_passages(docs.select(ROW.alias("row"), "text"), table(spark, folder, "benchmark"), id_col="row")
-    return without(docs, found.withColumnRenamed("id", "row"))
+    return without(docs, decontaminate.find_passages(marked(docs), table(spark, folder, "benchmark"), id_col="mark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
