@@ -10,7 +10,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from finloom.llm import decontaminate, exact_dedup, jaccard, language, licences, main_text, mixing, quality, toxicity, warc
+from finloom.llm import decontaminate, exact_dedup, jaccard, language, licences, main_text, mixing, quality, sharding, toxicity, warc
 from finloom.session import job_path
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -94,6 +94,16 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("page.page_id", "page.url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as 16 shards of equal bytes, split by length and language, and return where each one lies.
+    Equal texts share a shard unless a cut runs through them."""
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1
+    assigned = sharding.assign_shards(table(spark, folder, "documents"), size, [size, sharding.number_of(F.col("lang"))], F.col("text"), shards=16)
+    written = sharding.write_shards(assigned, job_path(spark, "shards", uuid.uuid4().hex)).select("doc.doc_id", "doc.text", "shard", "slot")
+    return written.select("doc_id", size.alias("size"), F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
+                          F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a benchmark item, whole or with up to a fifth of its words changed."""
     found = decontaminate.find_passages(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
