@@ -26,14 +26,16 @@ from pyspark.sql import functions as F
 
 from finloom.llm import text as T
 from finloom.llm.components import connected_components
-from finloom.llm.frames import shuffle_partitions, sized, written
+from finloom.llm.frames import arrow_rows, shuffle_partitions, sized, written
 
 U64 = np.uint64
 HASH_BITS = 54  # of a shingle; the ten bits above number the text within its chunk
 SKETCH_WORDS = 8  # of 64 bits
+CHUNK_BYTES = 3 << 19
+TEXT_PAIRS = 500  # pairs of whole texts that a Python worker gets at a time
 PAIRED = 64  # classes with one subset that are paired at once
 CROWDED = 256  # rows of one subset in one map task from which they are dealt out
-FLUSH_ROWS = 3_000_000
+FLUSH_ROWS = 2_000_000
 PARTITION_ROWS = 3_000_000
 
 NEXT = np.uint32((1 << 15) - 1)  # parity of the next segment; the one after it takes the next 15 bits
@@ -103,7 +105,7 @@ def sketch_distance(a: Column, b: Column) -> Column:
 def _describe(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     bits = 64 * SKETCH_WORDS
     for batch in batches:
-        for chunk in T.chunks(batch.column(1)):
+        for chunk in T.chunks(batch.column(1), CHUNK_BYTES):
             texts = chunk.last - chunk.first
             owner, hashes = shingle_sets(chunk, size)
             keys, sizes = class_keys(owner, hashes, texts)
@@ -213,7 +215,7 @@ def _index(batches: Iterator[pa.RecordBatch], size: int, bands: Bands, partition
     rows: list[tuple[np.ndarray, ...]] = []
     held = 0
     for batch in batches:
-        for chunk in T.chunks(batch.column(0)):
+        for chunk in T.chunks(batch.column(0), CHUNK_BYTES):
             owner, hashes = shingle_sets(chunk, size)
             keys, sizes = class_keys(owner, hashes, chunk.last - chunk.first)
             wanted = sizes >= bands.first[0]
@@ -299,11 +301,11 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _verify(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterator[pa.RecordBatch]:
     """Keep the pairs whose whole sets are similar enough."""
     for batch in batches:
-        for at in range(0, batch.num_rows, 64):
-            part = batch.slice(at, 64)
+        for at in range(0, batch.num_rows, 32):
+            part = batch.slice(at, 32)
             sets: list[list[np.ndarray]] = [[], []]
             for side in (0, 1):
-                for chunk in T.chunks(part.column(2 + side)):
+                for chunk in T.chunks(part.column(2 + side), CHUNK_BYTES):
                     owner, hashes = shingle_sets(chunk, size)
                     sets[side] += np.split(hashes, np.searchsorted(owner, np.arange(1, chunk.last - chunk.first)))
             linked = []
@@ -362,11 +364,12 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         needed = sized(written(pairs.select(F.col("id_a").alias("id"), F.col("a").alias("key"))
                              .union(pairs.select("id_b", "b")).distinct()))
         found = docs.join(needed, "id").select("key", "text")
-        return written(pairs.select("a", "b")
-                     .join(found.select(F.col("key").alias("a"), F.col("text").alias("text_a")), "a")
-                     .join(found.select(F.col("key").alias("b"), F.col("text").alias("text_b")), "b")
-                     .select("a", "b", "text_a", "text_b")
-                     .mapInArrow(partial(_verify, size=size, percent=percent), "a long, b long"))
+        with arrow_rows(docs.sparkSession, TEXT_PAIRS):
+            return written(pairs.select("a", "b")
+                           .join(found.select(F.col("key").alias("a"), F.col("text").alias("text_a")), "a")
+                           .join(found.select(F.col("key").alias("b"), F.col("text").alias("text_b")), "b")
+                           .select("a", "b", "text_a", "text_b")
+                           .mapInArrow(partial(_verify, size=size, percent=percent), "a long, b long"))
 
     def links(pairs: DataFrame) -> DataFrame:
         """Enough verified pairs to connect whatever ``pairs`` can connect: first each class with the

@@ -23,7 +23,7 @@ U64 = np.uint64
 BITS = 16  # of each of the three tables
 SWITCH = 6.0
 OTHER_SCRIPT = -8.0
-CHUNK_BYTES = 6 << 20
+CHUNK_BYTES = 3 << 20
 UNKNOWN = "und"
 
 # First bytes of UTF-8 letters, by script. A word with letters of several scripts counts for the last of them.
@@ -68,7 +68,7 @@ def _count(batches: Iterator[pa.RecordBatch], languages: tuple[str, ...]) -> Ite
     scripts = np.zeros((len(languages), len(SCRIPTS) + 1), np.int64)
     for batch in batches:
         number = batch.column(0).to_numpy()
-        for chunk in T.chunks(batch.column(1)):
+        for chunk in T.chunks(batch.column(1), CHUNK_BYTES):
             owner, script, found = word_features(chunk)
             of = number[chunk.first:chunk.last][owner]
             for k in np.unique(of):
