@@ -31,12 +31,11 @@ from finloom.llm.frames import arrow_rows, shuffle_partitions, sized, written
 U64 = np.uint64
 HASH_BITS = 54  # of a shingle; the ten bits above number the text within its chunk
 SKETCH_WORDS = 8  # of 64 bits
-CHUNK_BYTES = 3 << 19
 TEXT_PAIRS = 500  # pairs of whole texts that a Python worker gets at a time
 PAIRED = 64  # classes with one subset that are paired at once
 CROWDED = 256  # rows of one subset in one map task from which they are dealt out
-FLUSH_ROWS = 2_000_000
-PARTITION_ROWS = 3_000_000
+FLUSH_ROWS = 1_000_000
+PARTITION_ROWS = 1_500_000
 
 NEXT = np.uint32((1 << 15) - 1)  # parity of the next segment; the one after it takes the next 15 bits
 PARITY = np.uint32((1 << 30) - 1)
@@ -105,7 +104,7 @@ def sketch_distance(a: Column, b: Column) -> Column:
 def _describe(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     bits = 64 * SKETCH_WORDS
     for batch in batches:
-        for chunk in T.chunks(batch.column(1), CHUNK_BYTES):
+        for chunk in T.chunks(batch.column(1)):
             texts = chunk.last - chunk.first
             owner, hashes = shingle_sets(chunk, size)
             keys, sizes = class_keys(owner, hashes, texts)
@@ -215,7 +214,7 @@ def _index(batches: Iterator[pa.RecordBatch], size: int, bands: Bands, partition
     rows: list[tuple[np.ndarray, ...]] = []
     held = 0
     for batch in batches:
-        for chunk in T.chunks(batch.column(0), CHUNK_BYTES):
+        for chunk in T.chunks(batch.column(0)):
             owner, hashes = shingle_sets(chunk, size)
             keys, sizes = class_keys(owner, hashes, chunk.last - chunk.first)
             wanted = sizes >= bands.first[0]
@@ -305,7 +304,7 @@ def _verify(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Itera
             part = batch.slice(at, 32)
             sets: list[list[np.ndarray]] = [[], []]
             for side in (0, 1):
-                for chunk in T.chunks(part.column(2 + side), CHUNK_BYTES):
+                for chunk in T.chunks(part.column(2 + side)):
                     owner, hashes = shingle_sets(chunk, size)
                     sets[side] += np.split(hashes, np.searchsorted(owner, np.arange(1, chunk.last - chunk.first)))
             linked = []

@@ -23,7 +23,7 @@ U64 = np.uint64
 BITS = 16  # of each of the three tables
 SWITCH = 6.0
 OTHER_SCRIPT = -8.0
-CHUNK_BYTES = 3 << 20
+CHUNK_BYTES = 2 << 20
 UNKNOWN = "und"
 
 # First bytes of UTF-8 letters, by script. A word with letters of several scripts counts for the last of them.

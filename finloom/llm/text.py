@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 3 << 20
+CHUNK_BYTES = 1 << 20
 CHUNK_TEXTS = 1024
 
 U64 = np.uint64
