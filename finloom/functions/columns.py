@@ -23,6 +23,9 @@ NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType
                  T.DecimalType)
 INTEGRAL_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
+# A time text to the second with all its leading zeros.
+SECOND_TIME_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+
 
 def col(name: str) -> Column:
     """A column by its exact name, safe for names holding dots or spaces (``1.open``)."""
@@ -92,6 +95,11 @@ def parse_time_text(c: Column) -> Column:
                                  mi.cast("int"), second.cast("decimal(16,6)")))
 
 
+def second_time(c: Column) -> Column:
+    """Text written exactly as ``yyyy-MM-dd HH:mm:ss`` to TIMESTAMP_NTZ; null if it is no real time."""
+    return F.when(c.rlike(SECOND_TIME_PATTERN), parse_time_text(c))
+
+
 def mask_half(c: Column) -> Column:
     """Keep the first ``n div 2`` characters (code points) of a value and star the rest.
 

@@ -11,7 +11,7 @@ message is ever written twice.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,18 +30,28 @@ ORDER_MESSAGE_SCHEMA = T.StructType([
     T.StructField("trader_id", T.StringType()), T.StructField("note", T.StringType()),
 ])
 _ANY_OBJECT = T.MapType(T.StringType(), T.StringType())
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 DECODED_SCHEMA = T.StructType([
     T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
     T.StructField("order_id", T.StringType()), T.StructField("symbol", T.StringType()),
 ])
 
 
+def is_json_object(text: Column) -> Column:
+    """Whether a text is one JSON object and nothing else.
+
+    The parser stops at the end of a value and accepts whatever follows. So the text is parsed inside an array and
+    inside an object: no remainder can be valid in both.
+    """
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(_ANY_OBJECT), _STRICT)
+    named = F.from_json(F.concat(F.lit('{"value":'), text, F.lit("}")), T.MapType(T.StringType(), _ANY_OBJECT), _STRICT)
+    return F.coalesce((F.size(listed) == 1) & F.get(listed, F.lit(0)).isNotNull() & (F.size(named) == 1), F.lit(False))
+
+
 def decode(messages: DataFrame, schema: T.StructType = ORDER_MESSAGE_SCHEMA) -> DataFrame:
     """Add ``is_valid`` (the value is a JSON object) and the decoded ``order`` struct."""
     text = F.col("value").cast("string")
-    return messages.select(
-        "*", F.from_json(text, _ANY_OBJECT).isNotNull().alias("is_valid"),
-        F.from_json(text, schema).alias("order"))
+    return messages.select("*", is_json_object(text).alias("is_valid"), F.from_json(text, schema).alias("order"))
 
 
 def decode_stream(spark: SparkSession, source_dir: str, out_path: str, quarantine_path: str,
