@@ -31,7 +31,7 @@ from finloom.llm.frames import arrow_rows, shuffle_partitions, sized, written
 U64 = np.uint64
 HASH_BITS = 54  # of a shingle; the ten bits above number the text within its chunk
 SKETCH_WORDS = 8  # of 64 bits
-TEXT_PAIRS = 500  # pairs of whole texts that a Python worker gets at a time
+TEXTS, TEXT_PAIRS = 1000, 500  # whole texts, and pairs of them, that a Python worker gets at a time
 PAIRED = 64  # classes with one subset that are paired at once
 CROWDED = 256  # rows of one subset in one map task from which they are dealt out
 FLUSH_ROWS = 1_000_000
@@ -330,8 +330,9 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         raise ValueError("percent must be at least 50 and below 100")
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     sketch = [f"s{k}" for k in range(SKETCH_WORDS)]
-    texts = written(docs.mapInArrow(partial(_describe, size=size),
-                                  "id long, key long, n int, " + ", ".join(f"{s} long" for s in sketch) + ", long_sketch array<long>"))
+    with arrow_rows(docs.sparkSession, TEXTS):
+        texts = written(docs.mapInArrow(partial(_describe, size=size),
+                                        "id long, key long, n int, " + ", ".join(f"{s} long" for s in sketch) + ", long_sketch array<long>"))
     classes = written(texts.filter("n > 0").groupBy("key").agg(
         F.min("id").alias("id"), F.first("n").alias("n"), *(F.first(s).alias(s) for s in [*sketch, "long_sketch"])))
     sizes = {r.n: r["count"] for r in classes.groupBy("n").count().toLocalIterator()}
@@ -340,7 +341,8 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     partitions = max(shuffle_partitions(docs.sparkSession), int(rows // PARTITION_ROWS) + 1)
     index = docs.select("text").mapInArrow(partial(_index, size=size, bands=bands, partitions=partitions),
                                            "p int, kind int, data binary")
-    met = written(index.repartitionById(partitions, F.col("p")).mapInArrow(_meet, "a long, b long, subset long, parity long"))
+    with arrow_rows(docs.sparkSession, TEXTS):
+        met = written(index.repartitionById(partitions, F.col("p")).mapInArrow(_meet, "a long, b long, subset long, parity long"))
 
     def likely(pairs: DataFrame) -> DataFrame:
         """Pairs that sizes and sketches do not rule out."""
