@@ -105,10 +105,13 @@ def histogram(df: DataFrame, columns: Sequence[str], bins: int = 50) -> DataFram
         F.when(same, F.col("lo0") - F.lit(0.5)).otherwise(F.col("lo0")).alias("lo"),
         F.when(same, F.col("hi0") + F.lit(0.5)).otherwise(F.col("hi0")).alias("hi"))
     ranges = ranges.withColumn("width", (F.col("hi") - F.col("lo")) / F.lit(bins))
-    binned = long.join(F.broadcast(ranges), on="column_name").select(
-        "column_name",
-        F.least(F.floor((F.col("x") - F.col("lo")) / F.col("width")).cast("int"),
-                F.lit(bins - 1)).alias("bin"))
+    # The quotient may round across an edge; the edges decide.
+    guess = F.floor((F.col("x") - F.col("lo")) / F.col("width")).cast("int")
+    bin_of = (F.when(F.col("x") < F.col("lo") + F.col("guess") * F.col("width"), F.col("guess") - 1)
+              .when(F.col("x") >= F.col("lo") + (F.col("guess") + 1) * F.col("width"), F.col("guess") + 1)
+              .otherwise(F.col("guess")))
+    binned = (long.join(F.broadcast(ranges), on="column_name").withColumn("guess", guess)
+              .select("column_name", F.least(bin_of, F.lit(bins - 1)).alias("bin")))
     counts = binned.groupBy("column_name", "bin").agg(F.count(F.lit(1)).alias("count"))
     grid = ranges.select("column_name", "lo", "hi", "width",
                          F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))

@@ -6,6 +6,7 @@ deviation) come from one aggregate over the frame being repaired; the values are
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from finloom.functions.columns import (
-    col, fields, first_match, is_numeric_type, name_has_any, number_of, parse_number,
+    INTEGRAL_TYPES, col, fields, first_match, is_numeric_type, name_has_any, number_of, parse_number,
 )
 from finloom.operators.clean import clamp, dedup_by_key, key_columns
 
@@ -27,8 +28,7 @@ DATE_LAYOUTS = ("yyyy-M-d", "yyyy-M-d H:m:s", "yyyy/M/d", "d/M/yyyy", "M/d/yyyy"
 
 
 def repair_numeric_text(df: DataFrame, log: list) -> DataFrame:
-    """Text columns that mostly parse become numbers (bad cells 0; volume names integers);
-    numeric columns get 0 for their null cells."""
+    """Text columns that mostly parse become numbers (bad cells 0; volume names integers)."""
     types = fields(df)
     exprs = {}
     candidates = [c for c in types if c not in TEXT_KEEP and not name_has_any(c, ("category",))]
@@ -42,10 +42,6 @@ def repair_numeric_text(df: DataFrame, log: list) -> DataFrame:
                 value = F.coalesce(parse_number(col(c)), F.lit(0.0))
                 exprs[c] = value.cast("bigint") if name_has_any(c, ("volume",)) else value
                 log.append({"step": "repair_numeric_text", "column": c, "detail": "converted"})
-    for c in candidates:
-        if is_numeric_type(types[c]) and c not in exprs:
-            exprs[c] = F.coalesce(col(c), F.lit(0).cast(types[c]))
-            log.append({"step": "repair_numeric_text", "column": c, "detail": "nulls set to 0"})
     return df.withColumns(exprs) if exprs else df
 
 
@@ -95,10 +91,7 @@ def split_signed(df: DataFrame, log: list) -> DataFrame:
 def cap_sigma(df: DataFrame, log: list, columns: Sequence[str] | None = None,
               sigmas: float = 3.0, ddof: int = 1) -> DataFrame:
     """Clamp to mean +- ``sigmas`` deviations (sample by default, ``ddof=0`` for population),
-    once, where the deviation is positive.
-
-    Capped integral columns become doubles, since the limits are fractional.
-    """
+    once, where the deviation is positive. Whole-number columns stay whole: their limits are rounded inwards."""
     types = fields(df)
     cols = [c for c in (columns or types) if c in types and is_numeric_type(types[c])]
     if not cols:
@@ -115,7 +108,12 @@ def cap_sigma(df: DataFrame, log: list, columns: Sequence[str] | None = None,
         if mean is None or not sd or sd <= 0:
             continue
         lo, hi = mean - sigmas * sd, mean + sigmas * sd
-        exprs[c] = clamp(number_of(col(c), types[c]), lo, hi)
+        if isinstance(types[c], INTEGRAL_TYPES):
+            lo, hi = math.ceil(lo), math.floor(hi)
+            exprs[c] = F.least(F.greatest(col(c), F.lit(lo)), F.lit(hi)).cast(types[c]) if lo <= hi else col(c)
+            exprs[c] = F.when(col(c).isNotNull(), exprs[c])
+        else:
+            exprs[c] = clamp(number_of(col(c), types[c]), lo, hi)
         log.append({"step": "cap_sigma", "column": c,
                     "detail": f"clamped to [{lo:.6g}, {hi:.6g}]"})
     return df.withColumns(exprs) if exprs else df

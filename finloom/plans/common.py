@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,12 +37,14 @@ def lasting_folder(spark: SparkSession, job: str, base_dir: str, *parts: str) ->
 
 
 def hand_off_json(df: DataFrame, path: str) -> DataFrame:
-    """Write records as JSON lines and continue from the written copy (same schema).
+    """Write records as JSON lines into a new folder below ``path`` and continue from them (same schema).
 
     Stages hand over through storage as the pipeline's stages always have; it also cuts the
-    lineage, so later actions do not recompute the upstream stages.
+    lineage, so later actions do not recompute the upstream stages. A later call writes elsewhere,
+    so frames returned before stay readable.
     """
-    write_json(df, path, mode="overwrite")
+    path = f"{path}/{uuid.uuid4().hex}"
+    write_json(df, path)
     return df.sparkSession.read.schema(df.schema).json(path)
 
 
@@ -51,7 +54,8 @@ def save_document(spark: SparkSession, doc: dict, path: str) -> None:
 
 
 def hand_off_parquet(df: DataFrame, path: str) -> DataFrame:
-    """Write records as Parquet into the job's own run folder and continue from the written copy
-    (columnar and typed, the cheaper hand-off where no text format is asked for)."""
-    df.write.mode("overwrite").parquet(path)
+    """As ``hand_off_json``, but as Parquet (columnar and typed, the cheaper hand-off where no text
+    format is asked for)."""
+    path = f"{path}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)

@@ -70,8 +70,10 @@ r0 AS (SELECT column_name, min(x) AS lo0, max(x) AS hi0 FROM v GROUP BY column_n
 r AS (SELECT column_name, CASE WHEN lo0 = hi0 THEN lo0 - 0.5 ELSE lo0 END AS lo,
              CASE WHEN lo0 = hi0 THEN hi0 + 0.5 ELSE hi0 END AS hi FROM r0),
 w AS (SELECT *, (hi - lo) / 50 AS width FROM r),
-b AS (SELECT v.column_name, least(floor((x - lo) / width)::INT, 49) AS bin, count(*) AS n
-      FROM v JOIN w USING (column_name) GROUP BY ALL),
+f AS (SELECT *, floor((x - lo) / width)::INT AS k FROM v JOIN w USING (column_name)),
+b AS (SELECT column_name, least(CASE WHEN x < lo + k * width THEN k - 1 WHEN x >= lo + (k + 1) * width THEN k + 1 ELSE k END, 49) AS bin,
+             count(*) AS n
+      FROM f GROUP BY ALL),
 g AS (SELECT column_name, lo, hi, width, unnest(range(0, 50)) AS bin FROM w)
 SELECT g.column_name, g.bin::INT AS bin, lo + bin * width AS lower,
        CASE WHEN bin = 49 THEN hi ELSE lo + (bin + 1) * width END AS upper,

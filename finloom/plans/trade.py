@@ -160,11 +160,13 @@ def clean_and_scale(df: DataFrame, stats: dict[str, dict], clean: bool = True,
         out = standardize_strings(out)
         fences = {c: iqr_fences(stats[c]["q1"], stats[c]["q3"]) for c in numeric}
         out = cap_iqr(out, fences)
-    if transform:
-        out = scale_zscore(out, {c: stats[c] for c in numeric})
-        out = scale_minmax(out, {c: stats[c] for c in numeric})
-        out = bin_by_mean(out, {c: stats[c] for c in numeric})
-    return out
+    return add_scales(out, {c: stats[c] for c in numeric}) if transform else out
+
+
+def add_scales(df: DataFrame, stats: dict[str, dict]) -> DataFrame:
+    """Z-score, min-max and level columns, in place of those that are there already."""
+    old = [f"{c}_{kind}" for c in stats for kind in ("zscore", "minmax", "category")]
+    return bin_by_mean(scale_minmax(scale_zscore(df.drop(*old), stats), stats), stats)
 
 
 def trade_etl(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -194,7 +196,7 @@ def repair_orders(df: DataFrame, report: QualityReport, log: list) -> DataFrame:
     if report.failed("data_types"):
         df = repair.repair_types(df, log, EXPECTED_TYPES)
     if report.failed("outliers"):
-        named = list(report.details.get("outliers", {})) or list(TRADE_NUMERIC)
+        named = [c for c in report.details.get("outliers", {}) if c in TRADE_NUMERIC] or list(TRADE_NUMERIC)
         df = repair.cap_sigma(df, log, columns=named)
     if report.failed("referential_integrity"):
         df = repair.repair_fill_quantity(df, log)
@@ -203,9 +205,12 @@ def repair_orders(df: DataFrame, report: QualityReport, log: list) -> DataFrame:
 
 
 def _repair_and_publish(spark: SparkSession, current: DataFrame, before: QualityReport,
-                        base_dir: str) -> tuple[DataFrame, DataFrame]:
+                        base_dir: str, scaled: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Publish the repaired orders; with ``scaled``, their scale columns follow from the published numbers."""
     log: list = []
     repaired = repair_orders(current, before, log)
+    if scaled:
+        repaired = add_scales(repaired, numeric_statistics(repaired.select(*TRADE_NUMERIC)))
     published = hand_off_parquet(repaired, run_folder(spark, JOB, base_dir, "final"))
     after = _check(spark, published, base_dir, "final_quality_report")
     doc = {
@@ -247,7 +252,7 @@ def trade_curation(spark: SparkSession, base_dir: str) -> DataFrame:
                               transform="ETL_TRANSFORM" in steps)
     current = hand_off_parquet(current, run_folder(spark, JOB, base_dir, "transformed"))
     before = _check(spark, current, base_dir, "quality_report")
-    return _repair_and_publish(spark, current, before, base_dir)[0]
+    return _repair_and_publish(spark, current, before, base_dir, scaled="ETL_TRANSFORM" in steps)[0]
 
 
 def _x(c: str) -> str:

@@ -68,3 +68,14 @@ def test_approx_quartile_caps_within_rank_error(spark, sf001):
         assert r.lower == pytest.approx(r.q1 - 1.5 * (r.q3 - r.q1))
         outside = sum(1 for v in values if v < r.lower or v > r.upper)
         assert r.capped == outside
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_values_lie_between_the_edges_of_their_bins(spark, request, folder):
+    base = request.getfixturevalue(folder)
+    bins = J.histogram(spark, base).collect()
+    for column in ("quantity", "order_price"):
+        values = [r[0] for r in spark.read.parquet(f"{base}/trade_orders.parquet").select(column).collect() if r[0] is not None]
+        for b in (b for b in bins if b.column_name == column):
+            inside = sum(b.lower <= v < b.upper or (b.bin == 49 and v == b.upper) for v in values)
+            assert b["count"] == inside, (column, b.bin)

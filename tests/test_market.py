@@ -78,3 +78,16 @@ def test_final_scores_and_curation(spark, sf001):
     assert report["duplicates"].violations_after == 0
     published = market.market_curation(spark, sf001)
     assert published.count() > 0 and "volume_category" in published.columns
+
+
+def test_published_columns_follow_from_the_published_bars(spark, sf001):
+    before = market.market_etl(spark, sf001)
+    published = market.market_curation(spark, sf001)
+    rows = published.collect()
+    assert rows and all(r.high >= r.low and r.low <= r.close <= r.high for r in rows)
+    assert dict(published.dtypes)["volume"] == "bigint"
+    bars = published.select("symbol", "date", "open", "high", "low", "close", "volume")
+    again = market.repair.split_signed(market.derive_columns(bars), [])
+    assert again.columns == published.columns
+    assert sorted(map(str, again.collect())) == sorted(map(str, rows))
+    assert before.count() >= len(rows)  # a frame returned earlier stays readable

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -86,3 +87,12 @@ def test_profile_of_json_orders_votes_raw_values(spark, tmp_path):
     array_path.write_text(json.dumps(records, indent=2))
     p2, _ = trade.profile_orders(spark, str(array_path))
     assert {c["column_name"]: c["inferred_type"] for c in p2.columns}["quantity"] == "integer"
+
+
+def test_published_scales_follow_from_the_published_orders(spark, sf001):
+    rows = [r.asDict() for r in trade.trade_curation(spark, sf001).collect()]
+    for column in ("quantity", "execution_price"):
+        values = np.array([r[column] for r in rows], float)
+        expected = (values - values.mean()) / values.std()
+        assert np.allclose([r[f"{column}_zscore"] for r in rows], expected, atol=1e-4)
+        assert min(r[f"{column}_minmax"] for r in rows) == 0 and max(r[f"{column}_minmax"] for r in rows) == 1
