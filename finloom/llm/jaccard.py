@@ -31,7 +31,7 @@ from finloom.llm.frames import arrow_rows, shuffle_partitions, sized, written
 U64 = np.uint64
 HASH_BITS = 54  # of a shingle; the ten bits above number the text within its chunk
 SKETCH_WORDS = 8  # of 64 bits
-TEXTS, TEXT_PAIRS = 1000, 500  # whole texts, and pairs of them, that a Python worker gets at a time
+TEXTS, TEXT_PAIRS = 500, 50  # whole texts, and pairs of them, that a Python worker gets at a time; all may be long
 PAIRED = 64  # classes with one subset that are paired at once
 CROWDED = 256  # rows of one subset in one map task from which they are dealt out
 FLUSH_ROWS = 1_000_000

@@ -76,6 +76,7 @@ def chunks(column: pa.Array, max_bytes: int = CHUNK_BYTES, max_texts: int = CHUN
         last = min(max(last, first + 1), first + max_texts, n)
         yield Chunk(first, last, data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first])
         first = last
+    pa.default_memory_pool().release_unused()  # of earlier batches; workers live on beside later stages
 
 
 def runs(kinds: np.ndarray, offsets: np.ndarray) -> Words:
