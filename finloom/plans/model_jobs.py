@@ -161,16 +161,26 @@ def _store(spark: SparkSession, base_dir: str, *parts: str) -> str:
     return run_folder(spark, STORE, base_dir, *parts)
 
 
+def _split_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    return dedup_exact(_orders(spark, base_dir)).withColumn("split", feat.split_assignment())
+
+
+def _complete_rows(orders: DataFrame, codes: StringIndexerModel, features: list[str]) -> DataFrame:
+    """The encoded orders that have a target and all ``features``, with their split."""
+    table = feat.model_table(orders, codes).withColumn("split", feat.split_assignment())
+    return table.dropna(subset=[feat.TARGET, *features])
+
+
 def build_model_data(spark: SparkSession, base_dir: str) -> ModelData:
     """Split first, fit code tables on the train split only, screen features on train, drop rows
     with a null target or feature, and save the resulting table."""
-    orders = dedup_exact(_orders(spark, base_dir)).withColumn("split", feat.split_assignment())
+    orders = _split_orders(spark, base_dir)
     codes = feat.fit_codes(orders.where(F.col("split") == F.lit("train")))
     codes.write().overwrite().save(_store(spark, base_dir, "code_tables"))
     table = feat.model_table(orders, codes).withColumn("split", feat.split_assignment())
     screen = feat.leakage_screen(table.where(F.col("split") == F.lit("train")), feat.FEATURE_COLUMNS)
     kept = _kept_features(screen)
-    complete = table.dropna(subset=[feat.TARGET, *kept])
+    complete = _complete_rows(orders, codes, kept)
     path = _store(spark, base_dir, "table")
     complete.select(*KEYS, "split", feat.TARGET, *kept).write.mode("overwrite").parquet(path)
     save_document(spark, {"features": kept}, _store(spark, base_dir, "features"))
@@ -334,6 +344,11 @@ def compare_models(spark: SparkSession, base_dir: str) -> DataFrame:
                                  "baseline_rmse double, model_rmse double, improvement_pct double")
 
 
+def _score_digest(scored: DataFrame) -> tuple:
+    """Equal for two scored tables with the same keys and predictions in any order."""
+    return tuple(scored.select(F.xxhash64(*KEYS, "prediction").cast("decimal(38,0)").alias("h")).agg(F.count("h"), F.sum("h")).first())
+
+
 def model_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Save the best model with code tables and a card, reload all of it, and compare scores."""
     data, name, model = best_model(spark, base_dir)
@@ -348,13 +363,12 @@ def model_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
             "saved_at": datetime.datetime.now(datetime.timezone.utc).isoformat()}
     save_document(spark, card, f"{folder}/card")
 
-    reloaded = PipelineModel.load(f"{folder}/model")
-    StringIndexerModel.load(f"{folder}/code_tables")
-    card_back = read_document(spark, f"{folder}/card")
-    first = model.transform(test).withColumnRenamed("prediction", "__p1").drop("features")
-    both = reloaded.transform(first)
-    same = both.agg(F.count_if(~F.col("__p1").eqNullSafe(F.col("prediction")))).first()[0] == 0
-    again = M.metrics(both, feat.TARGET)
+    # A user of the release has raw orders: encode them with the reloaded tables, then score.
+    reloaded, card_back = PipelineModel.load(f"{folder}/model"), read_document(spark, f"{folder}/card")
+    encoded = _complete_rows(_split_orders(spark, base_dir), StringIndexerModel.load(f"{folder}/code_tables"), card_back["features"])
+    scored = reloaded.transform(encoded.where(F.col("split") == F.lit("test")))
+    same = _score_digest(scored) == _score_digest(model.transform(test))
+    again = M.metrics(scored, feat.TARGET)
     return spark.createDataFrame(
         [(card_back["model_type"], card_back["version"], again["rmse"], again["mae"], again["r2"],
           bool(same))],

@@ -117,3 +117,15 @@ def test_attribution_sums_to_prediction_gap(spark, trained):
         assert sums[i] == pytest.approx(p - baseline, abs=0.01 * abs(p) + 1e-9)
     summary = J.feature_attribution(spark, base).collect()
     assert sorted(r.rank for r in summary) == list(range(1, len(summary) + 1))
+
+
+def test_unused_features_get_no_contribution(spark):
+    from pyspark.ml import Pipeline
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import DecisionTreeRegressor
+    rows = spark.range(60).selectExpr("id AS row", "double(id % 10) AS a", "double(id % 7) AS b", "double(id % 10 > 4) * 8 AS y")
+    model = Pipeline(stages=[VectorAssembler(inputCols=["a", "b"], outputCol="features"),
+                             DecisionTreeRegressor(labelCol="y", maxDepth=1)]).fit(rows)
+    found = M.shapley_contributions(model, rows, rows.limit(7), ["a", "b"], "row", baseline=4.0, samples=5).collect()
+    assert all(r.contribution == 0 for r in found if r.feature == "b")
+    assert all(abs(abs(r.contribution) - 4) < 1e-9 for r in found if r.feature == "a")
