@@ -5,7 +5,7 @@ All of these are built-in Spark expressions, so they stay inside whole-stage cod
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -142,11 +142,6 @@ def name_has_token(name: str, words: Iterable[str]) -> bool:
     return any(w in tokens for w in words)
 
 
-def first_match(columns: Sequence[str], words: Iterable[str]) -> str | None:
-    words = list(words)
-    return next((c for c in columns if name_has_any(c, words)), None)
-
-
 def fields(df: DataFrame) -> dict[str, T.DataType]:
     return {f.name: f.dataType for f in df.schema.fields}
 

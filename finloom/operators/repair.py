@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from finloom.functions.columns import (
-    INTEGRAL_TYPES, col, fields, first_match, is_numeric_type, name_has_any, number_of, parse_number,
+    INTEGRAL_TYPES, col, fields, is_numeric_type, name_has_any, number_of, parse_number,
 )
+from finloom.functions.roles import bar_roles
 from finloom.operators.clean import clamp, dedup_by_key, key_columns
 
 # Text columns the numeric-text repair leaves alone.
@@ -47,7 +48,8 @@ def repair_numeric_text(df: DataFrame, log: list) -> DataFrame:
 
 def repair_high_low(df: DataFrame, log: list) -> DataFrame:
     """Swap high and low where high < low."""
-    high, low = first_match(df.columns, ["high"]), first_match(df.columns, ["low"])
+    role = bar_roles(df.columns)
+    high, low = role["high"], role["low"]
     if not (high and low):
         return df
     swap = col(high) < col(low)
@@ -58,7 +60,8 @@ def repair_high_low(df: DataFrame, log: list) -> DataFrame:
 
 def repair_close(df: DataFrame, log: list) -> DataFrame:
     """Clamp close into [low, high]; nulls stay null."""
-    high, low, close = (first_match(df.columns, [w]) for w in ("high", "low", "close"))
+    role = bar_roles(df.columns)
+    high, low, close = role["high"], role["low"], role["close"]
     if not (high and low and close):
         return df
     c = col(close)

@@ -11,7 +11,7 @@ from finloom.operators import analytics as A
 from finloom.operators import warehouse as W
 from finloom.plans.common import run_folder, save_document
 from finloom.plans.warehouse_jobs import curated_schema
-from finloom.sources.files import write_multi, write_partitioned
+from finloom.sources.files import read_table, write_csv, write_multi, write_partitioned
 from finloom.sources.quotes import flatten_quotes
 from finloom.sources.tables import load
 
@@ -129,3 +129,14 @@ SELECT symbol, make_timestamp(epoch * 1000000) AS ts, open, high, low, close,
        coalesce(volume, 0)::BIGINT AS volume, fetched_at
 FROM z WHERE close IS NOT NULL AND epoch IS NOT NULL
 """
+
+
+def load_orders(spark: SparkSession, table: str, csv_path: str, schema: T.StructType, copy_path: str) -> DataFrame:
+    """Load orders from their catalog table, or from a header CSV file where there is none, and keep a raw CSV copy.
+
+    ``source`` tells where they came from: table or file. Raises an error if both are missing.
+    """
+    source = "table" if spark.catalog.tableExists(table) else "file"
+    orders = read_table(spark, table, csv_path, schema=schema)
+    write_csv(orders, copy_path)
+    return orders.select(F.lit(source).alias("source"), *orders.columns)

@@ -12,7 +12,9 @@ from collections.abc import Sequence
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
+
+from finloom.functions.columns import col
 
 # File suffixes understood by read_auto, and the Spark source each maps to.
 SUFFIX_FORMATS = {
@@ -20,20 +22,27 @@ SUFFIX_FORMATS = {
     ".parquet": "parquet", ".orc": "orc", ".csv": "csv",
 }
 
+# Stands for a quoted empty cell while a CSV file is read, since Spark takes empty text for null.
+EMPTY_CELL = "\x00empty\x00"
+
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None,
-             infer_types: bool = False, multi_line: bool = True) -> DataFrame:
+             infer_types: bool = False, multi_line: bool = True, keep_empty: bool = False) -> DataFrame:
     """Header CSV; all cells text unless a schema is given or type inference is asked for.
 
     Quoted cells may hold line breaks, so one task reads a whole file. Where none does, ``multi_line=False``
-    lets large files be split over tasks.
+    lets large files be split over tasks. Quoted empty cells are read as null, or with ``keep_empty`` as empty text.
     """
     reader = spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line)
     if schema is not None:
         reader = reader.schema(schema)
     elif infer_types:
         reader = reader.option("inferSchema", True)
-    return reader.csv(path)
+    if not keep_empty:
+        return reader.csv(path)
+    df = reader.option("emptyValue", EMPTY_CELL).csv(path)
+    return df.select(*(F.when(col(f.name) == EMPTY_CELL, "").otherwise(col(f.name)).alias(f.name) if isinstance(f.dataType, StringType)
+                       else col(f.name) for f in df.schema))
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -94,13 +103,14 @@ def read_auto(spark: SparkSession, path: str, allowed: Sequence[str] | None = No
 
 
 def read_table(spark: SparkSession, name: str, fallback_csv: str | None = None,
-               multi_line: bool = True) -> DataFrame:
-    """A catalog table by name, or a header CSV file (see ``read_csv``) when the table is not defined."""
+               multi_line: bool = True, schema: StructType | None = None) -> DataFrame:
+    """A catalog table by name, or a header CSV file (see ``read_csv``) when the table is not defined. Without ``schema``
+    the file's types are guessed; with it, null and empty text stay apart."""
     if spark.catalog.tableExists(name):
         return spark.table(name)
     if fallback_csv is None:
         raise ValueError(f"Table {name!r} does not exist and no fallback file was given")
-    return read_csv(spark, fallback_csv, infer_types=True, multi_line=multi_line)
+    return read_csv(spark, fallback_csv, schema, infer_types=True, multi_line=multi_line, keep_empty=schema is not None)
 
 
 def union_batches(frames: Sequence[DataFrame]) -> DataFrame:

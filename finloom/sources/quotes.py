@@ -38,19 +38,19 @@ def _epoch_ntz():
 
 def flatten_quotes(payloads: DataFrame, payload_col: str = "payload",
                    carry: tuple[str, ...] = ("symbol", "fetched_at"),
-                   daily: bool = False) -> DataFrame:
+                   daily: bool = False, position: str | None = None) -> DataFrame:
     """One row per array position with a non-null close.
 
     Intraday (default): ``ts`` is the epoch second as zone-less UTC time and ``volume`` is 0 where
     the array holds null. Daily (``daily=True``): ``date`` is the epoch second's UTC date and
     volume is kept as it is. Documents whose result is null (error documents) give no rows.
-    Nothing is deduplicated.
+    Nothing is deduplicated. ``position`` names a column for the place in the arrays, if wanted.
     """
     doc = F.from_json(F.col(payload_col), QUOTE_SCHEMA)
     first = F.element_at(doc["chart"]["result"], 1)
     quote = F.element_at(first["indicators"]["quote"], 1)
     zipped = F.arrays_zip(
-        first["timestamp"].alias("epoch"), quote["open"].alias("open"),
+        first["timestamp"].alias("epoch"), F.transform(first["timestamp"], lambda _, k: k).alias("place"), quote["open"].alias("open"),
         quote["high"].alias("high"), quote["low"].alias("low"),
         quote["close"].alias("close"), quote["volume"].alias("volume"))
     exploded = payloads.select(*[F.col(c) for c in carry], F.inline_outer(zipped))
@@ -61,4 +61,4 @@ def flatten_quotes(payloads: DataFrame, payload_col: str = "payload",
         volume = F.coalesce(volume, F.lit(0).cast("bigint"))
     return (exploded.where(F.col("close").isNotNull() & F.col("epoch").isNotNull())
             .select(F.col("symbol"), when, "open", "high", "low", "close", volume.alias("volume"),
-                    *[F.col(c) for c in carry if c != "symbol"]))
+                    *[F.col(c) for c in carry if c != "symbol"], *([F.col("place").alias(position)] if position else [])))

@@ -119,3 +119,11 @@ def test_csv_without_line_breaks_in_cells_is_split(spark, tmp_path):
             assert df.rdd.getNumPartitions() > 1 and df.distinct().count() == 20_000
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_read_table_keeps_null_and_empty_text_apart(spark, tmp_path):
+    rows = [(None, 1), ("", None), (" a ", 2), ('q"\nx, y', 3), (" ", 4)]
+    df = spark.createDataFrame(rows, "a string, b long")
+    files.write_csv(df, str(tmp_path / "out"))
+    found = files.read_table(spark, "no_such_table_here", str(tmp_path / "out"), schema=df.schema)
+    assert found.schema == df.schema and sorted(map(repr, map(tuple, found.collect()))) == sorted(map(repr, rows))
