@@ -1,9 +1,11 @@
 """Find benchmark passages in documents, also when some words were changed.
 
-An item that may have ``n`` words edited is cut into ``n + 1`` pieces: every edit touches one piece at most, so any
-copy holds at least one piece as it is, and no copy is missed. Documents are searched for the pieces of all items at
-once, word by word; most places drop out at their first or second word. Around each piece found, the item is verified
-by its exact edit distance in words.
+A random walk over the words from some place on reads a word at each step and then moves on or stays, as a random bit of that
+word says. Two stretches that differ by few edits mostly fall back into step after each edit, so their walks read the same word
+at most steps: edit distance becomes Hamming distance. The words read at a few sampled steps form a key. Every place of the
+documents is looked up by its key for each of several walks, whose steps and number follow from the size of the items, and items
+are known by the keys of all their own places, so no single word decides whether a copy is found. Around each place found, the item
+is verified by its exact edit distance in words.
 """
 
 from __future__ import annotations
@@ -22,15 +24,27 @@ from pyspark.sql.types import StructType
 from finloom.llm import text as T
 
 U64 = np.uint64
-PIECE = 8  # words of a piece that are searched for, at most
-SHORT_BITS = 20
+KEY_STEP = U64(0x9E3779B97F4A7C15)
+KNOWN_BITS = 20
 ITEMS = 20_000  # searched for in one pass over the documents
+EXACT_WORDS = 4  # that are looked up of an item which may not be edited
+#: Smallest size of item, steps of a walk, steps sampled of them, and walks: enough that of copies with a fifth of their words
+#: edited, at random or evenly, more than 99% are found at every size.
+WALKS = ((1, 5, 2, 10), (10, 8, 3, 10), (20, 10, 4, 10))
 
 
-class Pieces(NamedTuple):
-    """All pieces of one number of words, by hash."""
+class Walk(NamedTuple):
+    """A walk over words: it moves on where the bit of a word's hash for that step is set, or always if ``seed`` is 0."""
 
-    known: np.ndarray  # whether any piece of at least so many words begins with a hash of these first bits
+    seed: int
+    sampled: tuple[int, ...]
+
+
+class Keys(NamedTuple):
+    """All keys of items for one walk, in order."""
+
+    walk: Walk
+    known: np.ndarray  # whether any key begins with these bits
     keys: np.ndarray
     item: np.ndarray
     offset: np.ndarray
@@ -39,7 +53,7 @@ class Pieces(NamedTuple):
 class Index(NamedTuple):
     ids: list
     items: list[np.ndarray]
-    pieces: list[Pieces]  # of one word, two words and so on
+    keys: list[Keys]
     percent: int
 
 
@@ -50,13 +64,52 @@ def word_hashes(chunk: T.Chunk) -> tuple[np.ndarray, np.ndarray]:
 
 
 def first_bits(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> U64(64 - SHORT_BITS)).view(np.int64)
+    return (hashes >> U64(64 - KNOWN_BITS)).view(np.int64)
 
 
 def edits_allowed(size: int, percent: int) -> int:
     return size * (100 - percent) // 100
 
 
+def walks_for(size: int, percent: int) -> list[Walk]:
+    """The walks that look for items of ``size`` words: longer ones for longer items. One that may not be edited is looked up by
+    its first words."""
+    if edits_allowed(size, percent) == 0:
+        return [Walk(0, tuple(range(min(size, EXACT_WORDS))))]
+    least, steps, sampled, number = max(row for row in WALKS if row[0] <= size)
+    draw = np.random.default_rng(least)
+    return [Walk(int(draw.integers(1, 1 << 62)), tuple(sorted(draw.choice(steps, sampled, replace=False).tolist()))) for _ in range(number)]
+
+
+def step_bits(hashes: np.ndarray, walk: Walk) -> np.ndarray:
+    return T.mix(hashes ^ U64(walk.seed)) if walk.seed else np.full(hashes.size, ~U64(0))
+
+
+def places_read(hashes: np.ndarray, walk: Walk) -> np.ndarray:
+    """For a walk from each word on: where it is at each sampled step, a row for each step. Past the end it stands still."""
+    bits = np.append(step_bits(hashes, walk), U64(0))
+    place, found = np.arange(hashes.size), []
+    for step in range(walk.sampled[-1] + 1):
+        if step in walk.sampled:
+            found.append(place)
+        place = place + (bits[place] >> U64(step) & U64(1)).view(np.int64)
+    return np.stack(found)
+
+
+def walk_keys(hashes: np.ndarray, walk: Walk) -> np.ndarray:
+    """The key of a walk from each word on. All walks are followed at once from their last step back: what a walk reads from a
+    step on depends only on where it is by then."""
+    bits = step_bits(hashes, walk)
+    key = np.zeros(hashes.size + 1, U64)
+    for step in range(walk.sampled[-1], -1, -1):
+        if step < walk.sampled[-1]:
+            key[:-1] = np.where(bits & U64(1 << step), key[1:], key[:-1])
+        if step in walk.sampled:
+            key[:-1] += hashes
+            key[:-1] *= KEY_STEP
+    return T.mix(key[:-1])
+
+
 def build_index(rows: list[tuple[object, str]], percent: int) -> Index:
     ids, items = [], []
     for chunk in T.chunks(pa.array([text for _, text in rows], pa.string())):
@@ -66,43 +119,34 @@ def build_index(rows: list[tuple[object, str]], percent: int) -> Index:
             if part.size:
                 ids.append(name)
                 items.append(part)
-    item, offset, length = [], [], []
+    found = defaultdict(list)
     for k, words in enumerate(items):
-        parts = edits_allowed(words.size, percent) + 1
-        bounds = np.arange(parts + 1) * words.size // parts
-        item.append(np.full(parts, k))
-        offset.append(bounds[:-1])
-        length.append(np.minimum(np.diff(bounds), PIECE))
-    if not items:
-        return Index(ids, items, [], percent)
-    item, offset, length = (np.concatenate(x) for x in (item, offset, length))
-    joined = np.concatenate(items)
-    at = (np.cumsum([words.size for words in items]) - [words.size for words in items])[item] + offset
-    pieces, key = [], joined[at]
-    for size in range(1, int(length.max()) + 1):
-        known = np.zeros(1 << SHORT_BITS, bool)
+        for walk in walks_for(words.size, percent):
+            places = places_read(words, walk)
+            # Walks that read one word twice would match wherever that word stands.
+            good = np.flatnonzero((places[-1] < words.size) & (np.diff(places, axis=0) > 0).all(axis=0))
+            good = good if walk.seed else good[:1]
+            found[walk].append((walk_keys(words, walk)[good], np.full(good.size, k), good))
+    keys = []
+    for walk, parts in found.items():
+        key, item, offset = (np.concatenate(x) for x in zip(*parts, strict=True))
+        known = np.zeros(1 << KNOWN_BITS, bool)
         known[first_bits(key)] = True
-        whole = np.flatnonzero(length == size)
-        whole = whole[np.argsort(key[whole])]
-        pieces.append(Pieces(known, key[whole], item[whole], offset[whole]))
-        longer = length > size
-        item, offset, length, at, key = (x[longer] for x in (item, offset, length, at, key))
-        key = T.mix(key + joined[at + size])
-    return Index(ids, items, pieces, percent)
-
-
-def find_pieces(hashes: np.ndarray, index: Index) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Where pieces of items begin in ``hashes``, of which item each is, and its offset there."""
-    padded = np.r_[hashes, np.zeros(PIECE, U64)]
-    at, key, found = np.arange(hashes.size), hashes, []
-    for size, pieces in enumerate(index.pieces, 1):
-        likely = np.flatnonzero(pieces.known[first_bits(key)])
-        at, key = at[likely], key[likely]
-        low = np.searchsorted(pieces.keys, key, side="left")
-        count = np.searchsorted(pieces.keys, key, side="right") - low
+        order = np.argsort(key)
+        keys.append(Keys(walk, known, key[order], item[order], offset[order]))
+    return Index(ids, items, keys, percent)
+
+
+def find_places(hashes: np.ndarray, index: Index) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where walks over ``hashes`` have the key of an item's place, of which item, and that place."""
+    found = []
+    for walk, known, keys, item, offset in index.keys:
+        key = walk_keys(hashes, walk)
+        at = np.flatnonzero(known[first_bits(key)])
+        low = np.searchsorted(keys, key[at], side="left")
+        count = np.searchsorted(keys, key[at], side="right") - low
         entry = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
-        found.append((np.repeat(at, count), pieces.item[entry], pieces.offset[entry]))
-        key = T.mix(key + padded[at + size])
+        found.append((np.repeat(at, count), item[entry], offset[entry]))
     return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
@@ -141,7 +185,7 @@ def _search(batches: Iterator[pa.RecordBatch], index: Index) -> Iterator[pa.Reco
             hashes, owner = word_hashes(chunk)
             rows = {}
             if index.items and hashes.size:
-                at, item, offset = find_pieces(hashes, index)
+                at, item, offset = find_places(hashes, index)
                 first_word = np.searchsorted(owner, np.arange(chunk.last - chunk.first + 1))
                 found = np.stack([owner[at], item, (at - offset) // (edits_allowed(sizes[item], index.percent) + 1)], 1)
                 for text, k, stretch in np.unique(found, axis=0).tolist():
@@ -169,7 +213,7 @@ def find_passages(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", tex
 
     Returns one row per text and item found: ``id``, ``item_id``, ``similarity`` (1 less the word edits per word of the item) and
     ``end_word`` (words of the text up to the end of the passage). An item is found where at most ``100 - percent``
-    percent of its words have to be edited. Words are runs of letters and digits, with A-Z in any case; in scripts without
+    percent of its words have to be edited; with as many edits, ``WALKS`` miss less than one copy in a hundred. Words are runs of letters and digits, with A-Z in any case; in scripts without
     spaces every character is a word. Items without words are never found. Null texts count as empty; a repeated row
     of ``docs`` gives repeated rows. Items are searched for in blocks of about ``ITEMS``, each in one pass over ``docs``.
     """

@@ -8,9 +8,11 @@ import random
 import re
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from finloom.llm import text as text_tools
 from finloom.llm import decontaminate, exact_dedup, ftrl, jaccard, language, licences, main_text, mixing, quality, warc
 
 DOCS = "doc_id long, text string"
@@ -202,6 +204,37 @@ def test_no_passage_with_a_fifth_of_its_words_edited_is_missed(spark):
     assert sorted((r.id, r.item_id) for r in found.collect()) == [(k, k) for k in range(len(items))]
 
 
+def test_walk_keys_are_those_of_the_words_read():
+    draw = np.random.default_rng(3)
+    words = draw.integers(0, 1 << 62, 400).astype(np.uint64)
+    for size in (3, 7, 15, 50):
+        for walk in decontaminate.walks_for(size, 80):
+            places = decontaminate.places_read(words, walk)
+            key = np.zeros(words.size, np.uint64)
+            for place in places[::-1]:
+                key = (key + np.append(words, np.uint64(0))[place]) * decontaminate.KEY_STEP
+            inside = places[-1] < words.size
+            assert (text_tools.mix(key)[inside] == decontaminate.walk_keys(words, walk)[inside]).all()
+
+
+@pytest.mark.parametrize("size", [5, 9, 10, 16, 17, 19, 20, 32, 33, 60])
+def test_walks_meet_in_copies_with_evenly_edited_words(size):
+    """Every fifth word is another, which leaves the shortest stretches whole."""
+    draw = np.random.default_rng(size)
+    met = 0
+    for _ in range(300):
+        item = draw.integers(0, 1 << 62, size).astype(np.uint64)
+        copy = item.copy()
+        copy[2::5][:size // 5] = draw.integers(0, 1 << 62, size // 5).astype(np.uint64)
+        for walk in decontaminate.walks_for(size, 80):
+            places = decontaminate.places_read(item, walk)
+            good = (places[-1] < size) & (np.diff(places, axis=0) > 0).all(axis=0)
+            if (decontaminate.walk_keys(item, walk) == decontaminate.walk_keys(copy, walk))[good].any():
+                met += 1
+                break
+    assert met >= 297
+
+
 def test_passages_that_are_short_or_in_any_script_are_found(spark):
     items = ["Who wrote Faust?", "水的沸点是多少度", "เมืองหลวงของไทยคือ", "the “old” mill — by the river’s bend — was sold", "?!"]
     texts = ["Quiz: who wrote “Faust”? Goethe.", "问题：水的沸点是多少度？一百度。", "ถาม เมืองหลวงของไทยคือ อะไร", 'It said: the "old" mill - by the river\'s bend - was sold.', "who wrote it? 水很多 ?!"]
