@@ -31,8 +31,11 @@ TITLE = r"(?:the )?(?:mit|isc|bsd(?: [0-9]| zero)? clause|bsd) license(?: mit)?
 YEAR = r"(?:\b(?:19|20)[0-9]|[<\[{])"
 NOTICE = (r"(?:\bcopyright\s*(?:\(c\)|©)|\bcopyright\b(?!\s+(?:treaty|notice|laws?|holders?|owner|license|interest|and|or|on|in|to)\b)"
           rf"(?:(?!copyright)[^\n]){{0,60}}?{YEAR}|(?:\(c\)|©)\s*(?:copyright\b|[0-9<\[{{]))")
+# Words that terms are made of; the holders' names in a notice, and what else may follow it, have none of them.
+OF_TERMS = (r"\b(?:must|shall|not|no|only|unless|except|you|your|is|are|be|use|uses|used|fees?|pay|payments?|commercial|prohibited|forbidden|restricted|"
+            r"required|requires|provided|allowed)\b")
 # From a notice to the first words of the licence; in the first or second paragraph with what stands before it in its line.
-HEADING = (rf"(?s)(?:(\A[^\n]{{0,80}}\n\s*\n|\A)[^\n]{{0,80}}?)?{NOTICE}.{{0,1000}}?(?=\b(?:" + "|".join(FIRST_WORDS).replace(" ", r"\s+")
+HEADING = (rf"(?s)(?:(\A[^\n]{{0,80}}\n\s*\n|\A)[^\n]{{0,80}}?)?{NOTICE}(?:(?!{OF_TERMS}).){{0,1000}}?(?=\b(?:" + "|".join(FIRST_WORDS).replace(" ", r"\s+")
            + r")\b)|\ball\s+rights\s+reserved\b")
 # A notice in a line of its own anywhere else.
 COPYRIGHT_LINE = rf"(?m)^(?=[^\n]*{YEAR})[^\n]{{0,80}}?{NOTICE}[^\n]{{0,200}}$"

@@ -17,9 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# Elements whose content is never text of the page.
-HIDDEN = "script|style|title|noscript|template|textarea|select|button|iframe|svg|object|canvas"
-TOKEN = re.compile(rf"<!--.*?(?:-->|\Z)|<svg(?:\s[^>]*)?/>|<({HIDDEN})(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][^\s/>]*)([^>]*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)|[^<]+|<", re.S | re.I)
+# Elements whose content is never text of the page, to its end if they are left open.
+HIDDEN = "script|style|title|noscript|template|textarea|iframe"
+# Those whose content is none where they are closed; one left open hides nothing.
+PARTS = "select|button|svg|object|canvas"
+TOKEN = re.compile(
+    rf"<!--.*?(?:-->|\Z)|<svg(?:\s[^>]*)?/>|<(?P<hidden>{HIDDEN})(?=[\s/>])[^>]*>.*?(?:</(?P=hidden)\s*>|\Z)|"
+    rf"<(?P<part>{PARTS})(?=[\s/>])[^>]*>(?:[^<]+|<(?!/?(?P=part)[\s/>]))*+</(?P=part)\s*>|"
+    r"<(?P<closing>/?)(?P<name>[a-zA-Z][^\s/>]*)(?P<rest>[^>]*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)|[^<]+|<", re.S | re.I)
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark meta link q s samp small span strike "
                    "strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr p li dt dd tr td th option".split())
@@ -30,6 +35,8 @@ UNMARKED = CONTENT | {"html", "body"}  # their classes tell about the page, not
 MARKS = re.compile(
     r"(?:^|[^a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|header|login|menu|modal|nav\w*|newsletter|notice|pager|"
     r"pagination|popup|promo\w*|related|repl(?:y|ies)|search|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[^a-z])")
+# Those that also count on a single paragraph, list item or table cell, where others may name a part of the article.
+ADVERT_MARKS = re.compile(r"(?:^|[^a-z])(?:ads?|advert\w*|consent|cookies?|newsletter|promo\w*|sponsor\w*)(?:$|[^a-z])")
 # Containers whose articles are not those of the page.
 OTHERS = frozenset("nav footer aside".split())
 OTHERS_MARKS = re.compile(r"(?:^|[^a-z])(?:comments?|disqus|related|repl(?:y|ies))(?:$|[^a-z])")
@@ -39,6 +46,10 @@ NAMED = re.compile(r"""(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.
 FOLLOWS, SHARES = 1.0, 0.5
 
 
+def names_in(attributes: str) -> str:
+    return " ".join(NAMED.findall(attributes)).lower() if attributes else ""
+
+
 def blocks_of(html: str) -> list[tuple[str, float, int]]:
     """Text, evidence (above 0: content) and container number of every block of a page, in order."""
     found: list[tuple[str, float, int]] = []
@@ -48,13 +59,14 @@ def blocks_of(html: str) -> list[tuple[str, float, int]]:
     heading = False
     stack: list[tuple[str, int, float]] = [("", 0, 0.0)]  # name, number, evidence
     containers = 0
+    advert = ("", 0)  # the paragraph, item or cell that is marked as one, and its depth
 
     def close() -> None:
         nonlocal linked, heading
         raw = "".join(pieces)
         text = " ".join((unescape(raw) if "&" in raw else raw).split())
         if text:
-            evidence = stack[-1][2]
+            evidence = stack[-1][2] - 20 * bool(advert[0])
             words = text.count(" ") + 1
             evidence += min(words, 20) / 5 - 1 + heading - 4 * (linked / max(len(raw), 1))
             found.append((text, evidence, stack[-1][1]))
@@ -62,7 +74,7 @@ def blocks_of(html: str) -> list[tuple[str, float, int]]:
         linked, heading = 0, False
 
     for token in TOKEN.finditer(html):
-        name = token[3]
+        name = token["name"]
         if name is None:
             piece = token[0]
             if piece[0] != "<" or piece == "<":
@@ -70,13 +82,17 @@ def blocks_of(html: str) -> list[tuple[str, float, int]]:
                 if in_link:
                     linked += len(piece)
             continue
-        name, closing = name.lower(), bool(token[2])
+        name, closing = name.lower(), bool(token["closing"])
         if name == "a":
             in_link = not closing
         if name in INLINE:
             continue
         close()
+        if advert[0] in ("p", name) or len(stack) < advert[1]:
+            advert = ("", 0)
         if name in VOID:
+            if not closing and ADVERT_MARKS.search(names_in(token["rest"])):
+                advert = (name, len(stack))
             continue
         if name[0] == "h" and name[1:].isdigit():
             heading = not closing
@@ -88,7 +104,7 @@ def blocks_of(html: str) -> list[tuple[str, float, int]]:
                     break
         else:
             evidence = stack[-1][2]
-            named = " ".join(NAMED.findall(token[4])).lower() if token[4] else ""
+            named = names_in(token["rest"])
             if name in OTHERS or named and name not in UNMARKED and OTHERS_MARKS.search(named):
                 evidence = NEVER
             elif evidence == NEVER:

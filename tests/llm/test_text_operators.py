@@ -147,6 +147,15 @@ def test_licence_notices_end_where_the_licence_begins(spark):
     assert [r.licence for r in sorted(found, key=lambda r: r.id)] == [name for name in names for _ in range(8)]
 
 
+def test_licences_with_terms_put_in_match_nothing(spark):
+    """The terms are made up for the test."""
+    title, _, terms = (licences.KNOWN / "MIT.txt").read_text().split("\n\n", 2)
+    added = ["Commercial use is prohibited.", "Users pay a yearly fee of 100 crowns.", "You must send a postcard."]
+    rows = [(k, f"{title}\n\nCopyright (c) 2020 X{gap}{more}{gap}{terms}") for k, (more, gap) in enumerate((m, g) for m in added for g in (" ", "\n\n"))]
+    found = licences.scan_licences(spark.createDataFrame(rows, DOCS), licences.known_licences(spark)).collect()
+    assert [r.licence for r in found] == [None] * len(rows)
+
+
 def test_quality_and_language_on_held_out_rows(spark):
     draw = random.Random(3)
     good, noise = (lambda: " ".join(draw.choice("the cat sat on a mat".split()) for _ in range(30))), (lambda: " ".join(draw.choice("the cat".split()) + "!!" for _ in range(30)))
@@ -262,6 +271,16 @@ def test_main_text_leaves_boilerplate_out():
     assert main_text.main_text("") == ""
 
 
+def test_main_text_after_elements_left_open_and_beside_marked_items():
+    text = "The first paragraph of an article about rivers and the towns beside them."
+    more = "A second one, which is about the bridges that were built over them later."
+    for name in ("button", "select", "svg", "object", "canvas"):
+        assert main_text.main_text(f"<body><article><{name} class=x><p>{text}</p><{name}>hidden</{name}><p>{more}</p></article>") == f"{text} {more}"
+    for advert in ("<p class='ad'>", "<p id=sponsored>", "<ul><li class='x promo'><div>", "<table><tr><td class=ads><p>"):
+        assert main_text.main_text(f"<article><p>{text}</p>{advert}Buy these shoes now, they are cheap and they last for years.</div></li></ul></td></table><p>{more}</article>") == f"{text} {more}"
+    assert main_text.main_text(f"<article><table><tr><td class=header>{text}</td></tr></table></article>") == text
+
+
 def test_main_text_keeps_articles_of_marked_pages():
     text = "The first paragraph of an article about rivers and the towns beside them."
     for page in (f"<body class='single has-sidebar'><article class='no-sidebar'><p>{text}</article>", f"<div class='widget'><article><p>{text}</article></div>",
