@@ -33,6 +33,13 @@ def test_time_features_parse_rules(spark):
     assert all(g == (None, None, None) for g in got[2:])
 
 
+def test_each_time_text_is_parsed_once(spark):
+    df = spark.createDataFrame([("2024-07-01 09:30:15",) * 3 + ("S", "O")],
+                               "timestamp string, order_time string, execution_time string, symbol string, order_id string")
+    plan = feat.time_features(df)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.lower().count("make_timestamp_ntz") + plan.lower().count("maketimestampntz") == len(feat.TIME_COLUMNS)
+
+
 def test_codes_sorted_with_unknown_reserved(spark):
     df = spark.createDataFrame([("MARKET",), ("LIMIT",), ("STOP",), (None,)], "order_type string")
     model = feat.fit_codes(df, ["order_type"])
