@@ -49,6 +49,14 @@ def test_codes_sorted_with_unknown_reserved(spark):
     assert feat.apply_codes(unseen, model).first().order_type_encoded == 4
 
 
+def test_linear_model_needs_no_other(spark, sf0001, tmp_path):
+    """Coefficients are there without a leaderboard, which would take four more models."""
+    spark.read.parquet(f"{sf0001}/trade_orders.parquet").write.parquet(str(tmp_path / "trade_orders.parquet"))
+    terms = J.train_linear(spark, str(tmp_path))
+    assert terms.where("term = 'intercept'").count() == 1
+    assert J._saved_table(spark, J._store(spark, str(tmp_path), "leaderboard")) is None
+
+
 @pytest.fixture(scope="module")
 def trained(spark, sf0001):
     board = J.price_model_train(spark, sf0001)
