@@ -57,6 +57,23 @@ def test_linear_model_needs_no_other(spark, sf0001, tmp_path):
     assert J._saved_table(spark, J._store(spark, str(tmp_path), "leaderboard")) is None
 
 
+def test_boosted_grid_shares_fits(spark, monkeypatch):
+    from pyspark.ml.evaluation import RegressionEvaluator
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import GBTRegressor
+    from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+    rows = spark.range(300).selectExpr("double(id % 17) AS a", "double(id % 5) AS b", "double(id % 17 * (id % 5)) AS y", "int(id % 3) AS fold")
+    rows = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(rows).coalesce(1).cache()
+    est = GBTRegressor(labelCol="y", maxDepth=2, seed=1)
+    grid = ParamGridBuilder().addGrid(est.maxIter, [2, 4]).addGrid(est.stepSize, [0.1, 0.5]).build()
+    plain = CrossValidator(estimator=est, estimatorParamMaps=grid, foldCol="fold", numFolds=3,
+                           evaluator=RegressionEvaluator(labelCol="y", metricName="mse")).fit(rows).avgMetrics
+    fits, fit = [], GBTRegressor.fit
+    monkeypatch.setattr(GBTRegressor, "fit", lambda self, df, params=None: fits.append(params) or fit(self, df, params))
+    assert M.boosted_errors(rows, est, grid, "fold", 2) == pytest.approx(list(plain))
+    assert len(fits) == 6  # two step sizes on three folds
+
+
 @pytest.fixture(scope="module")
 def trained(spark, sf0001):
     board = J.price_model_train(spark, sf0001)
